@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 FIRST_VALUE_COLUMNS = ["quantity", "price", "product_id", "product_category", "country"]
 
 
-def _first_known(column: str) -> Column:
-    """First non-null value of ``column`` in (purchase_date, _c0) order.
+def _first_known(column: str, order: tuple[str, ...] = ("_c0",)) -> Column:
+    """First non-null value of ``column`` in (purchase_date, *order) order.
 
-    The minimum of the struct (date, row index, value) taken over rows where
-    the value is present; ties on date and index resolve to the smaller value.
+    The minimum of the struct (date, line position, value) taken over rows
+    where the value is present; ties on date and position resolve to the
+    smaller value.  ``order`` names the line-position columns: the saved row
+    index of an export, or file name and line number of delivered files.
     """
     c = F.col(column)
     keyed = F.struct(
-        F.col("purchase_date").alias("d"), F.col("_c0").alias("i"), c.alias("v")
+        F.col("purchase_date").alias("d"),
+        *[F.col(o).alias(f"o{i}") for i, o in enumerate(order)],
+        c.alias("v"),
     )
     return F.min(F.when(c.isNotNull(), keyed)).getField("v").alias(column)
 
@@ -34,9 +38,9 @@ def first_purchase(usable: DataFrame) -> DataFrame:
     )
 
 
-def first_country(usable: DataFrame) -> DataFrame:
+def first_country(usable: DataFrame, order: tuple[str, ...] = ("_c0",)) -> DataFrame:
     """Per customer with a usable line: the country of the first purchase."""
-    return usable.groupBy("customer_id").agg(_first_known("country"))
+    return usable.groupBy("customer_id").agg(_first_known("country", order))
 
 
 def enrich_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:

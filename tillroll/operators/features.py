@@ -136,32 +136,42 @@ def _money(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast("decimal(18,2)"))
 
 
-def customer_aggregates(usable: DataFrame, h: Horizon) -> DataFrame:
+def customer_aggregates(
+    usable: DataFrame, h: Horizon, weight: str | None = None, amount: str | None = None
+) -> DataFrame:
     """One conditional aggregate per customer over history and window rows.
 
     Returns ``customer_id, last_history, frequency, history_sum, future_sum,
     future_lines`` for every customer with a usable line in either part.
+    Each row counts as one line with its price, or, when ``weight`` and
+    ``amount`` are given, as ``weight`` lines totalling ``amount``.
     """
     hist = is_history(h)
     fut = is_future(h)
-    price = _money(F.col("price"))
+    lines = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    money = _money(F.col("price") if amount is None else F.col(amount))
+    cols = ["customer_id", "purchase_date", "price" if amount is None else amount]
+    if weight is not None:
+        cols.append(weight)
     return (
-        usable.select("customer_id", "purchase_date", "price")
+        usable.select(*cols)
         .where(F.col("purchase_date") <= _date_lit(h.window_end))
         .groupBy("customer_id")
         .agg(
             F.max(F.when(hist, F.col("purchase_date"))).alias("last_history"),
-            F.count_if(hist).alias("frequency"),
-            F.sum(F.when(hist, price)).alias("history_sum"),
-            F.sum(F.when(fut, price)).alias("future_sum"),
-            F.count_if(fut).alias("future_lines"),
+            F.coalesce(F.sum(F.when(hist, lines)), F.lit(0)).alias("frequency"),
+            F.sum(F.when(hist, money)).alias("history_sum"),
+            F.sum(F.when(fut, money)).alias("future_sum"),
+            F.coalesce(F.sum(F.when(fut, lines)), F.lit(0)).alias("future_lines"),
         )
     )
 
 
-def training_table(usable: DataFrame, h: Horizon) -> DataFrame:
+def training_table(
+    usable: DataFrame, h: Horizon, weight: str | None = None, amount: str | None = None
+) -> DataFrame:
     """Features and labels, one row per customer with history."""
-    agg = customer_aggregates(usable, h).where(F.col("frequency") > 0)
+    agg = customer_aggregates(usable, h, weight, amount).where(F.col("frequency") > 0)
     return agg.select(
         F.col("customer_id"),
         days_between("last_history", _date_lit(h.anchor)).alias("recency"),

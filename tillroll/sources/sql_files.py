@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def read_query_text(spark: SparkSession, path: str) -> str:
     """The text of a query file, read through Spark so any file system works."""
-    rows = spark.read.option("wholetext", "true").text(path).select(F.col("value")).collect()
+    rows = spark.read.text(path, wholetext=True).select(F.col("value")).collect()
     if not rows:
         raise FileNotFoundError(path)
     return rows[0][0]

@@ -6,16 +6,14 @@ The folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
+import sys
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["original_data", "landing_csv_lines", "task_manifest", "label_weights"]
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_root() -> str:
@@ -53,43 +51,3 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_rows(sql: str, data_dir: str) -> list[tuple]:
-    """Run ``sql`` on DuckDB with the data folder's tables as views."""
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    return v
-
-
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(spark_df, expected: list[tuple], ordered: bool = False) -> None:
-    got = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        g = [tuple(_norm(v) for v in r) for r in got]
-        e = [tuple(_norm(v) for v in r) for r in expected]
-    else:
-        g, e = normalized(got), normalized(expected)
-    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    for a, b in zip(g, e):
-        assert a == b, f"{a} != {b}"

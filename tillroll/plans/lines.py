@@ -92,7 +92,7 @@ products AS (SELECT product_id, coalesce(quantity, 0) AS quantity,
              FROM original_data)
 SELECT s.customer_id, s.date, p.quantity, p.price
 FROM sales s JOIN products p ON s.product_id = p.product_id
-ORDER BY s.customer_id, s.date
+ORDER BY s.customer_id NULLS FIRST, s.date NULLS FIRST
 """
 
 DISTINCT_CUSTOMERS_SQL = """

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date layouts: eight digits, or ISO with dashes; the whole text must match.
-COMPACT_DATE_PATTERN = "^[0-9]{8}$"
-ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+COMPACT_DATE_PATTERN = "^[0-9]{8}\\z"
+ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def parse_purchase_date(text: Column | str) -> Column:

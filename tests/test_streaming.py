@@ -41,7 +41,8 @@ def test_landing_stream_resumes_without_repeats(spark, tmp_path):
     assert rows[("inbound/2021-01-03/f2.csv", 2)]["date"] == "0"
     rejects = {(r["file_name"], r["line_no"]): r["reason"] for r in landing_stream.quarantined_lines(spark, out).collect()}
     assert rejects == {("inbound/2021-01-01/f0.csv", 3): "customer_id", ("inbound/2021-01-03/f2.csv", 3): "field_count"}
-    batch = landing.accepted_rows(landing.parse_lines(landing.read_delivered_files(spark, str(landing_root / "inbound/*/*.csv"))))
+    delivered = landing.read_delivered_files(spark, str(landing_root / "inbound/*/*.csv"), str(tmp_path / "staged"))
+    batch = landing.accepted_rows(landing.parse_lines(delivered))
     assert batch.count() == 3
 
 

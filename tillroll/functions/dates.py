@@ -11,17 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date layouts: eight digits, or ISO with dashes; the whole text must match.
-COMPACT_DATE_PATTERN = "^[0-9]{8}\\z"
-ISO_DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+# Accepted date layouts: eight digits (yyyyMMdd), or ISO yyyy-MM-dd; the whole
+# text must match.
+DATE_SHAPE_PATTERN = "^([0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2})\\z"
 
 
 def parse_purchase_date(text: Column | str) -> Column:
-    """Date read as ``yyyyMMdd``, else ``yyyy-MM-dd``; null when neither fits."""
+    """Date read as ``yyyyMMdd``, else ``yyyy-MM-dd``; null when neither fits.
+
+    The text's shape is checked once; the compact form is then spelled as ISO
+    and Spark's string-to-date cast does the calendar check (``20210230`` is
+    null), which is cheaper per row than a pattern-based date formatter.
+    """
     s = F.col(text) if isinstance(text, str) else text
-    return F.when(s.rlike(COMPACT_DATE_PATTERN), F.try_to_date(s, "yyyyMMdd")).when(
-        s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd")
-    )
+    iso = F.when(
+        F.length(s) == 8,
+        F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)),
+    ).otherwise(s)
+    return F.when(s.rlike(DATE_SHAPE_PATTERN), iso.try_cast("date"))
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 FIRST_VALUE_COLUMNS = ["quantity", "price", "product_id", "product_category", "country"]
 
 
-def _first_known(column: str, order: tuple[str, ...] = ("_c0",)) -> Column:
+def first_known(column: str, order: tuple[str, ...] = ("_c0",)) -> Column:
     """First non-null value of ``column`` in (purchase_date, *order) order.
 
     The minimum of the struct (date, line position, value) taken over rows
@@ -34,13 +34,13 @@ def first_purchase(usable: DataFrame) -> DataFrame:
     """Per customer: first purchase date and first known value of each field."""
     return usable.groupBy("customer_id").agg(
         F.min("purchase_date").alias("first_date"),
-        *[_first_known(c) for c in FIRST_VALUE_COLUMNS],
+        *[first_known(c) for c in FIRST_VALUE_COLUMNS],
     )
 
 
 def first_country(usable: DataFrame, order: tuple[str, ...] = ("_c0",)) -> DataFrame:
     """Per customer with a usable line: the country of the first purchase."""
-    return usable.groupBy("customer_id").agg(_first_known("country", order))
+    return usable.groupBy("customer_id").agg(first_known("country", order))
 
 
 def enrich_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:

@@ -137,41 +137,52 @@ def _money(c: Column) -> Column:
 
 
 def customer_aggregates(
-    usable: DataFrame, h: Horizon, weight: str | None = None, amount: str | None = None
+    usable: DataFrame,
+    h: Horizon,
+    weight: str | None = None,
+    amount: str | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One conditional aggregate per customer over history and window rows.
 
     Returns ``customer_id, last_history, frequency, history_sum, future_sum,
     future_lines`` for every customer with a usable line in either part.
     Each row counts as one line with its price, or, when ``weight`` and
-    ``amount`` are given, as ``weight`` lines totalling ``amount``.
+    ``amount`` are given, as ``weight`` lines totalling ``amount``.  ``extra``
+    names further per-customer aggregates computed in the same pass; they
+    see every usable line, not only history.
     """
     hist = is_history(h)
     fut = is_future(h)
     lines = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     money = _money(F.col("price") if amount is None else F.col(amount))
-    cols = ["customer_id", "purchase_date", "price" if amount is None else amount]
-    if weight is not None:
-        cols.append(weight)
-    return (
-        usable.select(*cols)
-        .where(F.col("purchase_date") <= _date_lit(h.window_end))
-        .groupBy("customer_id")
-        .agg(
-            F.max(F.when(hist, F.col("purchase_date"))).alias("last_history"),
-            F.coalesce(F.sum(F.when(hist, lines)), F.lit(0)).alias("frequency"),
-            F.sum(F.when(hist, money)).alias("history_sum"),
-            F.sum(F.when(fut, money)).alias("future_sum"),
-            F.coalesce(F.sum(F.when(fut, lines)), F.lit(0)).alias("future_lines"),
-        )
+    extra = extra or {}
+    in_window = F.col("purchase_date") <= _date_lit(h.window_end)
+    source = usable if extra else usable.where(in_window)
+    return source.groupBy("customer_id").agg(
+        F.max(F.when(hist, F.col("purchase_date"))).alias("last_history"),
+        F.coalesce(F.sum(F.when(hist, lines)), F.lit(0)).alias("frequency"),
+        F.sum(F.when(hist, money)).alias("history_sum"),
+        F.sum(F.when(fut, money)).alias("future_sum"),
+        F.coalesce(F.sum(F.when(fut, lines)), F.lit(0)).alias("future_lines"),
+        *[agg.alias(name) for name, agg in extra.items()],
     )
 
 
 def training_table(
-    usable: DataFrame, h: Horizon, weight: str | None = None, amount: str | None = None
+    usable: DataFrame,
+    h: Horizon,
+    weight: str | None = None,
+    amount: str | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Features and labels, one row per customer with history."""
-    agg = customer_aggregates(usable, h, weight, amount).where(F.col("frequency") > 0)
+    """Features and labels, one row per customer with history.
+
+    ``extra`` aggregates (such as the first-purchase country) are computed in
+    the same grouped pass and appended after the labels.
+    """
+    extra = extra or {}
+    agg = customer_aggregates(usable, h, weight, amount, extra).where(F.col("frequency") > 0)
     return agg.select(
         F.col("customer_id"),
         days_between("last_history", _date_lit(h.anchor)).alias("recency"),
@@ -180,6 +191,7 @@ def training_table(
         (F.col("history_sum").cast("double") / F.col("frequency")).alias("price_mean"),
         F.coalesce(F.col("future_sum"), F.lit(0)).cast("double").alias("spend_60_day"),
         (F.col("future_lines") > 0).cast("int").alias("spend_60_flag"),
+        *extra.keys(),
     )
 
 

@@ -297,7 +297,6 @@ def customer_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with each customer's first-purchase country."""
     usable = _usable(spark, data_dir)
-    training = feat.training_table(usable, feat.resolve_horizon(usable))
-    countries = customers.first_country(usable)
-    return training.join(countries, on="customer_id", how="left")
+    h = feat.resolve_horizon(usable)
+    return feat.training_table(usable, h, extra={"country": customers.first_known("country")})
 

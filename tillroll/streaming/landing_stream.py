@@ -30,12 +30,9 @@ def _regex_path(path: str) -> str:
 def _write_batch(out_folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = landing.lines_from_file_text(batch)
-        parsed = landing.parse_lines(lines).withColumn("_reason", landing.rejection_reason())
-        parsed = parsed.persist()
-        accepted = landing.accepted_rows(parsed.where(F.col("_reason").isNull()).drop("_reason"))
-        rejected = parsed.where(F.col("_reason").isNotNull()).select(
-            "file_name", "line_no", F.col("_reason").alias("reason"), "line"
-        )
+        parsed = landing.parse_lines(lines).persist()
+        accepted = landing.accepted_rows(parsed)
+        rejected = landing.rejected_lines(parsed)
         accepted.write.mode("overwrite").parquet(f"{out_folder}/raw/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_folder}/quarantine/batch_id={batch_id}")
         parsed.unpersist()

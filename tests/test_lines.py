@@ -178,3 +178,24 @@ def test_raw_schema_validation_stops_on_missing_column(spark):
     assert report["customer_id"]["ok"] and not report["price"]["present"]
     with pytest.raises(cleaning.RawSchemaError, match="price"):
         cleaning.require_raw_schema(df.schema)
+
+
+def test_rfm_scores_match_exact_quintiles(spark):
+    got = {r["customer_id"]: r for r in jobs.rfm_scores(spark, data("sf0.01")).collect()}
+    rows = duck_rows(
+        "SELECT customer_id, recency, frequency, price_sum FROM (" + jobs.CLV_TRAINING_TABLE_SQL + ")",
+        data("sf0.01"),
+    )
+    n = len(rows)
+    assert len(got) == n
+
+    def edges(values):
+        ordered = sorted(values)
+        return [ordered[max(0, math.ceil(q * n) - 1)] for q in (0.2, 0.4, 0.6, 0.8)]
+
+    bounds = [edges([r[i] for r in rows]) for i in (1, 2, 3)]
+    for cid, rec, freq, spend in rows:
+        expected = [1 + sum(v > b for b in bs) for v, bs in zip((rec, freq, spend), bounds)]
+        r = got[cid]
+        assert [r["r_score"], r["f_score"], r["m_score"]] == expected
+        assert r["rfm_cell"] == "".join(map(str, expected))

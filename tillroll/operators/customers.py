@@ -110,3 +110,34 @@ def spend_quantiles(
     return values.select(F.explode(pairs).alias("p")).select(
         F.col("p.q").alias("q"), F.col("p.x").cast("double").alias(column)
     )
+
+
+# Quintile edges for RFM scores: a score of 1 (lowest fifth) to 5 (highest).
+RFM_SCORE_EDGES = [0.2, 0.4, 0.6, 0.8]
+
+
+def rfm_scores(features: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 by quintile, and the RFM cell.
+
+    The twelve quintile edges come from one approximate-percentile aggregate
+    (rank error 1/accuracy) and reach the driver as numbers; every customer is
+    then scored by comparisons in one projection.  Higher is better on all
+    three: more recent, more frequent, more spend.
+    """
+    columns = {"r_score": "recency", "f_score": "frequency", "m_score": "price_sum"}
+    edges = features.agg(
+        *[F.percentile_approx(c, RFM_SCORE_EDGES, accuracy).alias(c) for c in columns.values()]
+    ).first()
+    scores = []
+    for score, column in columns.items():
+        bounds = edges[column] or []
+        value = F.col(column)
+        points = [(value > F.lit(b)).cast("int") for b in bounds]
+        total = F.lit(1)
+        for p in points:
+            total = total + p
+        scores.append(total.cast("int").alias(score))
+    scored = features.select("customer_id", "recency", "frequency", "price_sum", *scores)
+    return scored.withColumn(
+        "rfm_cell", F.concat(*[F.col(s).cast("string") for s in columns])
+    )

@@ -300,3 +300,9 @@ def scored_population(spark: SparkSession, data_dir: str) -> DataFrame:
     h = feat.resolve_horizon(usable)
     return feat.training_table(usable, h, extra={"country": customers.first_known("country")})
 
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile scores of recency, frequency and spend per customer, and the RFM cell."""
+    usable = _usable(spark, data_dir)
+    return customers.rfm_scores(feat.rfm_features(usable, feat.resolve_horizon(usable)))

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_OWN_FOLDERS: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,7 +39,28 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the shared root."""
-    return f"{shared_root(spark)}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
+    return new_run_folder(f"{shared_root(spark)}/tillroll", job)
+
+
+def new_run_folder(base: str, job: str) -> str:
+    """A new, empty folder for one run of ``job`` below ``base``, owned by this run."""
+    path = f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def may_replace(path: str) -> bool:
+    """Whether ``path`` lies in a run folder made by this process.
+
+    Only such paths are ever overwritten; the library never removes data at a
+    location it did not create in the same run.
+    """
+    return any(path == own or path.startswith(own + "/") for own in _OWN_FOLDERS)
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` inside this run's own folders, else fail if the path exists."""
+    return "overwrite" if may_replace(path) else "errorifexists"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillroll.session import write_mode
 
-def write_parquet_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+
+def write_parquet_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading back the written files cuts the lineage: later steps start from
     stored data rather than recomputing the job, and a lost executor costs
-    only the files it was writing.
+    only the files it was writing.  An existing path is replaced only inside
+    this run's own folders.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode(write_mode(path)).parquet(path)
     return df.sparkSession.read.parquet(path)

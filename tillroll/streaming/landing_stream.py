@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import landing
+from tillroll.streaming.batches import write_batch_once
 
 
 def _relative_name(path_col, root: str):
@@ -33,8 +34,8 @@ def _write_batch(out_folder: str):
         parsed = landing.parse_lines(lines).persist()
         accepted = landing.accepted_rows(parsed)
         rejected = landing.rejected_lines(parsed)
-        accepted.write.mode("overwrite").parquet(f"{out_folder}/raw/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_folder}/quarantine/batch_id={batch_id}")
+        write_batch_once(accepted, f"{out_folder}/raw/batch_id={batch_id}")
+        write_batch_once(rejected, f"{out_folder}/quarantine/batch_id={batch_id}")
         parsed.unpersist()
 
     return write

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import features as feat
+from tillroll.streaming.batches import write_batch_once
 
 
 def daily_summary(lines: DataFrame) -> DataFrame:
@@ -43,12 +44,10 @@ def training_from_summary(summary: DataFrame, horizon_days: int = feat.DEFAULT_H
 
 def _publish_batch(folder: str, horizon_days: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        daily_summary(batch).write.mode("overwrite").parquet(f"{folder}/summary/batch_id={batch_id}")
+        write_batch_once(daily_summary(batch), f"{folder}/summary/batch_id={batch_id}")
         spark = batch.sparkSession
         summary = spark.read.parquet(f"{folder}/summary").drop("batch_id")
-        training_from_summary(summary, horizon_days).write.mode("overwrite").parquet(
-            f"{folder}/published/batch_id={batch_id}"
-        )
+        write_batch_once(training_from_summary(summary, horizon_days), f"{folder}/published/batch_id={batch_id}")
 
     return publish
 

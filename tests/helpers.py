@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL on DuckDB and compare row sets."""
+"""Comparison helpers: run result SQL on DuckDB and compare row sets."""
 
 from __future__ import annotations
 

@@ -1,8 +1,10 @@
-"""Training-table features: hand-worked cases, laws, and the reference SQL."""
+"""Training-table features: hand-worked cases, laws, and the result SQL."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,8 +32,6 @@ BASE_ROWS = [
 
 
 def lines_of(spark, rows):
-    from decimal import Decimal
-
     typed = [
         (r[0], r[1], r[2], r[3], Decimal(r[4]) if r[4] is not None else None, r[5], r[6], r[7])
         for r in rows
@@ -160,9 +160,7 @@ def test_result_survives_repartitioning(spark, small_dir):
      "clv_training_table_at_cutoff"],
 )
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, name, folder):
-    import os
-
+def test_matches_result_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     sql = getattr(jobs, name.upper() + "_SQL")
     assert_same_rows(getattr(jobs, name)(spark, data_dir), duck_rows(sql, data_dir))

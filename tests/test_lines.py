@@ -27,7 +27,7 @@ def data(folder):
      "first_purchase", "enrich_lines", "country_counts", "category_counts", "scored_population"],
 )
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_sql(spark, name, folder):
     sql = getattr(jobs, name.upper() + "_SQL")
     ordered = name in ("country_counts", "category_counts")
     assert_same_rows(getattr(jobs, name)(spark, data(folder)), duck_rows(sql, data(folder)), ordered=ordered)

@@ -67,17 +67,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: point it at the shared root when unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tillroll/checkpoints")
-
-
-def tune_for_scale(spark: SparkSession) -> None:
-    """Adaptive execution settings the jobs rely on (runtime conf only).
-
-    Adaptive execution coalesces small shuffle partitions, splits skewed join
-    partitions (one reseller account holds a large share of all lines) and
-    turns a sort-merge join into a broadcast join only when the measured
-    build side is small.
-    """
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

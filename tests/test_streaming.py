@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from helpers import assert_same_rows
 from tillroll.operators import features as feat
 from tillroll.sources import landing
@@ -60,14 +62,20 @@ def as_lines(spark, rows):
     return spark.createDataFrame(typed, PURCHASE_LINE_SCHEMA)
 
 
-def test_training_stream_equals_batch_table(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_training_stream_equals_batch_table(spark, tmp_path, compact_every):
     source, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     for i, chunk in enumerate(CHUNKS):
         as_lines(spark, chunk).coalesce(1).write.mode("append").parquet(source)
         if i != 1:
-            training_stream.start_training_stream(spark, source, PURCHASE_LINE_SCHEMA, folder, ckpt).awaitTermination()
+            training_stream.start_training_stream(
+                spark, source, PURCHASE_LINE_SCHEMA, folder, ckpt, compact_every=compact_every
+            ).awaitTermination()
     got = training_stream.current_training_table(spark, folder)
     usable = feat.usable_lines(as_lines(spark, [r for c in CHUNKS for r in c]))
     expected = feat.training_table(usable, feat.resolve_horizon(usable))
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
     assert got.count() == 2
+    if compact_every:
+        assert (tmp_path / "state" / "snapshot" / "batch_id=1" / "_SUCCESS").exists()
+        assert training_stream._batch_ids(spark, str(tmp_path / "state" / "snapshot")) == [1]

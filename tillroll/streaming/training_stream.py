@@ -9,8 +9,10 @@ id, so a replayed batch overwrites itself) and then republishes the training
 table from all summary rows.  Late lines and lines out of date order simply
 add to their day; nothing is dropped.
 
-The summary grows with customers x active days, not with lines, and it is
-re-aggregated by a grouped aggregate on each publish.
+The summary grows with customers x active days, not with lines.  Every
+``compact_every`` batches the deltas are merged into one snapshot (also named
+by batch id), so a publish reads the latest snapshot and the few deltas after
+it instead of every delta ever written.
 """
 
 from __future__ import annotations
@@ -42,12 +44,46 @@ def training_from_summary(summary: DataFrame, horizon_days: int = feat.DEFAULT_H
     return feat.training_table(merged, h, weight="lines", amount="amount")
 
 
-def _publish_batch(folder: str, horizon_days: int):
+def _summary_so_far(spark, folder: str, batch_id: int) -> DataFrame:
+    """Latest compacted snapshot plus every delta written after it."""
+    deltas = spark.read.parquet(f"{folder}/summary")
+    snapshot_ids = [b for b in _batch_ids(spark, f"{folder}/snapshot") if b <= batch_id]
+    if not snapshot_ids:
+        return deltas.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    last = max(snapshot_ids)
+    snapshot = spark.read.parquet(f"{folder}/snapshot/batch_id={last}")
+    newer = deltas.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch_id)).drop("batch_id")
+    return snapshot.unionByName(newer)
+
+
+def _batch_ids(spark, path: str) -> list[int]:
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    ids = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def _publish_batch(folder: str, horizon_days: int, compact_every: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(daily_summary(batch), f"{folder}/summary/batch_id={batch_id}")
         spark = batch.sparkSession
-        summary = spark.read.parquet(f"{folder}/summary").drop("batch_id")
-        write_batch_once(training_from_summary(summary, horizon_days), f"{folder}/published/batch_id={batch_id}")
+        write_batch_once(daily_summary(batch), f"{folder}/summary/batch_id={batch_id}")
+        summary = _summary_so_far(spark, folder, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            merged = summary.groupBy("customer_id", "purchase_date").agg(
+                F.sum("lines").alias("lines"), F.sum("amount").alias("amount")
+            )
+            write_batch_once(merged, f"{folder}/snapshot/batch_id={batch_id}")
+            summary = spark.read.parquet(f"{folder}/snapshot/batch_id={batch_id}")
+        write_batch_once(
+            training_from_summary(summary, horizon_days), f"{folder}/published/batch_id={batch_id}"
+        )
 
     return publish
 
@@ -61,6 +97,7 @@ def start_training_stream(
     files_per_batch: int = 1,
     horizon_days: int = feat.DEFAULT_HORIZON_DAYS,
     available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Stream Parquet files of purchase lines from ``source_folder`` and keep the
     training table published below ``folder``."""
@@ -69,7 +106,7 @@ def start_training_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_folder)
     )
-    writer = lines.writeStream.foreachBatch(_publish_batch(folder, horizon_days)).option(
+    writer = lines.writeStream.foreachBatch(_publish_batch(folder, horizon_days, compact_every)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,8 +10,9 @@ Whole lines would miss passages that were pasted into the middle of a line,
 which is why units are sentences.
 
 Defined cases: null and empty texts have no passages; sentences of fewer than
-``LEAST_UNIT`` words never count alone but don't interrupt a run; a document
-that repeats its own sentences keeps the first; rows that repeat an id are one
+``LEAST_UNIT`` words count together with short neighbours, and one that stands
+alone doesn't interrupt a run; what a
+document repeats of itself alone stays; rows that repeat an id are one
 document; a null id ranks last; other columns are ignored; an empty table
 gives an empty result.
 """
@@ -36,31 +37,42 @@ LEAST_RUN = 25
 BATCH_UNITS = 100_000
 
 
+def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of each sentence; neighbouring short sentences are put together."""
+    start, short = 0, []
+    for sentence in SENTENCE.finditer(text):
+        words = sentence.group().lower().split()
+        if len(words) < LEAST_UNIT:
+            start = start if short else sentence.start()
+            short += words
+            if len(short) < LEAST_UNIT:
+                continue
+            yield start, sentence.end(), short
+        else:
+            yield sentence.start(), sentence.end(), words
+        short = []
+
+
 def sentences(docs: DataFrame) -> DataFrame:
-    """Per sentence: ``doc_id, place, start, end, words, again`` and a 128-bit digest in ``high, low``.
+    """Per sentence: ``doc_id, place, start, end, words`` and a 128-bit digest in ``high, low``.
 
     ``start`` and ``end`` are offsets in characters, white space after the
-    sentence included.  ``again`` marks what the document said before.
+    sentence included.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    names = ["doc_id", "place", "start", "end", "words", "again", "high", "low"]
+    names = ["doc_id", "place", "start", "end", "words", "high", "low"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kind, out = batch["doc_id"].type, [[] for _ in names]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                seen: set[int] = set()
                 place = 0
-                for unit in SENTENCE.finditer(text):
-                    words = unit.group().lower().split()
-                    if len(words) < LEAST_UNIT:
-                        continue
+                for start, end, words in units(text):
                     digest = xxhash.xxh3_128_intdigest(" ".join(words).rstrip(".!? ").encode("utf-8", "replace"))
-                    row = (doc_id, place, unit.start(), unit.end(), len(words), digest in seen,
+                    row = (doc_id, place, start, end, len(words),
                            (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63))
                     for column, value in zip(out, row):
                         column.append(value)
-                    seen.add(digest)
                     place += 1
                     if len(out[0]) >= BATCH_UNITS:
                         yield record(out, kind)
@@ -68,12 +80,12 @@ def sentences(docs: DataFrame) -> DataFrame:
             yield record(out, kind)
 
     def record(columns: list[list], kind: pa.DataType) -> pa.RecordBatch:
-        kinds = [kind, pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
+        kinds = [kind, pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     ints = [T.StructField(n, T.IntegerType()) for n in names[1:5]]
-    longs = [T.StructField(n, T.LongType()) for n in names[6:]]
-    return rows.mapInArrow(cut, T.StructType([rows.schema["doc_id"], *ints, T.StructField("again", T.BooleanType()), *longs]))
+    longs = [T.StructField(n, T.LongType()) for n in names[5:]]
+    return rows.mapInArrow(cut, T.StructType([rows.schema["doc_id"], *ints, *longs]))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_RUN) -> DataFrame:
@@ -87,7 +99,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_RUN) -> DataFram
     )
     removable = stored(
         units.join(repeated, ["high", "low"])
-        .filter(F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("kept_in")))
+        .filter(~F.col("doc_id").eqNullSafe(F.col("kept_in")))
         .select("doc_id", "place", "start", "end", "words", "kept_in"),
         "passages-removable",
     )

@@ -23,6 +23,7 @@ from functools import cached_property
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,9 @@ END = "\n"
 # What the tokenizer's patterns call white space, which differs from str.split() in U+001C to U+001F.
 SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 # Words and texts kept per Python worker; the memory is cleared when full.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 # Characters of text in one Arrow batch that a task returns.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -59,13 +60,12 @@ class WordEncoder:
         self.pattern = model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.vocab = model["model"]["vocab"]
         self.merges = model["model"]["merges"]
-        self.memo: dict[str, tuple[int, ...]] = {}
-        self.word_memo: dict[str, list[int]] = {}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.memo: dict[str, list[int]] = {}
+        self.compatible: dict[int, bool] = {}  # by the first token's id times 2**32, plus the second's
 
     def __getstate__(self) -> dict:
         """Only the vocabulary travels to the workers; each builds its own tables once."""
-        return {k: self.__dict__[k] for k in ("special", "pattern", "vocab", "merges")} | {"memo": {}, "word_memo": {}, "compatible": {}}
+        return {k: self.__dict__[k] for k in ("special", "pattern", "vocab", "merges")} | {"memo": {}, "compatible": {}}
 
     @cached_property
     def parts(self) -> dict[int, tuple[int, int]]:
@@ -135,7 +135,7 @@ class WordEncoder:
                 rank = ranks.get((x, y))
                 if rank is not None and rank < x_until and rank <= y_until:
                     apart = False
-        self.compatible[a, b] = apart
+        self.compatible[a << 32 | b] = apart
         return apart
 
     def encode_word(self, word: str) -> list[int]:
@@ -150,8 +150,8 @@ class WordEncoder:
             end = at + lengths[token]
             fits = open_ends[end]
             if fits and tokens:
-                pair = tokens[-1], token
-                fits = compatible[pair] if pair in compatible else self.may_follow(*pair)
+                pair = tokens[-1] << 32 | token
+                fits = compatible[pair] if pair in compatible else self.may_follow(tokens[-1], token)
             if fits:
                 tokens.append(token)
                 at = end
@@ -165,20 +165,21 @@ class WordEncoder:
                 at -= lengths[token]
         return tokens
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """Tokens of a piece of text without white space."""
-        words = [piece] if piece.isalpha() else self.words.findall(piece)
-        return tuple(chain.from_iterable(map(self.encode_known_word, words)))
-
-    def encode_known_word(self, word: str) -> list[int]:
-        """Tokens of a word, looked up if it came before."""
-        found = self.word_memo.get(word)
-        if found is None:
-            if len(self.word_memo) >= MEMO_WORDS:
-                self.word_memo.clear()
-            spelled = word if word.isascii() and word.isprintable() else word.encode("utf-8").decode("latin-1").translate(self.symbols)
-            found = self.word_memo[word] = self.encode_word(spelled + END)
-        return found
+    def encode_piece(self, piece: str) -> list[int]:
+        """Tokens of a piece of text without white space, remembered up to a bound."""
+        if len(self.memo) >= MEMO_WORDS:
+            self.memo.clear()
+        if piece.isalpha():
+            words = [piece]
+        else:
+            words = self.words.findall(piece)
+        if words == [piece]:
+            known = piece if piece.isascii() and piece.isprintable() else piece.encode("utf-8").decode("latin-1").translate(self.symbols)
+            tokens = self.encode_word(known + END)
+        else:
+            tokens = [t for word in words for t in self.memo.get(word) or self.encode_piece(word)]
+        self.memo[piece] = tokens
+        return tokens
 
     def encode(self, text: str) -> list[int]:
         tokens: list[int] = []
@@ -188,12 +189,7 @@ class WordEncoder:
                 tokens.append(self.special[part])
                 continue
             for piece in SPACE.split(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()):
-                found = memo.get(piece)
-                if found is None:
-                    if len(memo) >= MEMO_WORDS:
-                        memo.clear()
-                    found = memo[piece] = self.encode_piece(piece)
-                tokens += found
+                tokens += memo[piece] if piece in memo else self.encode_piece(piece)
         return tokens
 
 
@@ -233,6 +229,18 @@ def _slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]
         yield batch.slice(start)
 
 
+def _as_lists(tokens: pa.ListArray) -> list[list[int]]:
+    values = tokens.flatten().to_numpy().tolist()  # of this slice only
+    ends = (tokens.offsets.to_numpy() - tokens.offsets[0].as_py()).tolist()
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def _as_array(tokens: list[list[int]]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, tokens)])
+    values = np.fromiter(chain.from_iterable(tokens), np.int32, ends[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id`` and ``tokens``, an array of token ids."""
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(vocabulary))
@@ -242,7 +250,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
         for batch in batches:
             for part in _slices(batch, pa.compute.utf8_length(batch["text"]).to_pylist()):
                 tokens = [encoder.value.encode(t) for t in part["text"].to_pylist()]
-                yield pa.record_batch([part["doc_id"], pa.array(tokens, pa.list_(pa.int32()))], ["doc_id", "tokens"])
+                yield pa.record_batch([part["doc_id"], _as_array(tokens)], ["doc_id", "tokens"])
 
     schema = T.StructType([rows.schema["doc_id"], T.StructField("tokens", T.ArrayType(T.IntegerType()))])
     return rows.mapInArrow(encode, schema)
@@ -257,7 +265,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, [6 * (n or 0) for n in pa.compute.list_value_length(batch["tokens"]).to_pylist()]):
-                texts = [decoder.value.decode(t) for t in part["tokens"].to_pylist()]
+                texts = [decoder.value.decode(t) for t in _as_lists(part["tokens"])]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], ["doc_id", "tokens", "decoded"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

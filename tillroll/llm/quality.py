@@ -124,22 +124,26 @@ class ByteNetwork:
         self.learning = False
 
 
-def fitted(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork:
-    """A network fitted on ``text, label``: at most ``sample_texts`` of each label, drawn by a hash of the text.
+def fitted(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ByteNetwork:
+    """A network fitted on at most ``sample_texts`` documents of each label, drawn by a hash of the id.
 
-    Texts over ``SAMPLE_CHARS`` characters are left out of the sample, which bounds its size.
+    Only ids are sorted, and the texts of the drawn ids are then read by a
+    map-side join.  Texts over ``SAMPLE_CHARS`` characters are left out of the
+    sample, which bounds its size.
     """
-    drawn = []
-    for label in (0, 1):
-        rows = labelled.filter((F.col("label") == label) & (F.length("text") <= SAMPLE_CHARS))
-        chosen = rows.orderBy(F.xxhash64("text"), "text").limit(sample_texts).select("text").toPandas()["text"]
-        drawn += [(text.encode("utf-8", "replace"), label) for text in chosen]
-    good = sum(label for _, label in drawn)
-    if 0 < good < len(drawn):
+    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    bad, good = (
+        known.filter(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
+        for label in (0, 1)
+    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= SAMPLE_CHARS)
+    drawn = texts.join(F.broadcast(bad.union(good)), "doc_id").toPandas().sort_values(["doc_id", "text"])
+    data = [text.encode("utf-8", "replace") for text in drawn["text"]]
+    if drawn["label"].nunique() == 2:
         network = ByteNetwork()
-        network.learn([t for t, _ in drawn], [label for _, label in drawn])
+        network.learn(data, drawn["label"].tolist())
         return network
-    return ByteNetwork(0.0 if not drawn else 30.0 if good else -30.0)
+    return ByteNetwork(0.0 if not data else 30.0 if drawn["label"].iloc[0] else -30.0)
 
 
 def probability(spark: SparkSession, network: ByteNetwork) -> Callable[[str], Column]:
@@ -158,22 +162,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, label`` of the labelled documents that may be learned from."""
-    known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    known = known.select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select("text", "label")
-
-
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, all columns, whose text scores at least ``least``."""
-    score = probability(docs.sparkSession, fitted(labelled_texts(docs, labels)))
+    score = probability(docs.sparkSession, fitted(docs, labels))
     return docs.filter(score("text") >= least)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    score = probability(spark, fitted(labelled_texts(docs, labels)))
+    score = probability(spark, fitted(docs, labels))
     scores = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

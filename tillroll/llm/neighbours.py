@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import drawn, stored
 from tillroll.sources.tables import read_table
 
 # Bounds of the samples that partitions are learned from and recall is measured on.
@@ -126,12 +126,12 @@ def learned_router(vectors: DataFrame, sample_rows: int, k: int) -> tuple[Router
     The samples are drawn by a hash of the id.  A partition is learned from
     about 100 vectors; with fewer than 200 there is one partition and no router.
     """
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(sample_rows + TEST_ROWS).toPandas()
-    learned = len(drawn) * sample_rows // (sample_rows + TEST_ROWS)
+    sample = drawn(vectors.select("vec_id", "vector"), "vec_id", sample_rows + TEST_ROWS).toPandas()
+    learned = len(sample) * sample_rows // (sample_rows + TEST_ROWS)
     parts = learned // 100
     if parts < 2:
         return None, 1
-    points = unit(np.stack(drawn["vector"]).astype(np.float64))
+    points = unit(np.stack(sample["vector"]).astype(np.float64))
     points, test = points[:learned], points[learned:]
     router = Router(points, balanced_parts(points, neighbour_graph(points), parts), parts)
     ranked = router.ranked(test)

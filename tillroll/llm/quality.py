@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import drawn
 from tillroll.sources.tables import read_table
 
 # Bounds of the training sample: texts of each label, and characters of a text that may be in it.
@@ -133,17 +134,16 @@ def fitted(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     """
     known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
     bad, good = (
-        known.filter(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
-        for label in (0, 1)
+        drawn(known.filter(F.col("label") == label).distinct(), "doc_id", sample_texts) for label in (0, 1)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= SAMPLE_CHARS)
-    drawn = texts.join(F.broadcast(bad.union(good)), "doc_id").toPandas().sort_values(["doc_id", "text"])
-    data = [text.encode("utf-8", "replace") for text in drawn["text"]]
-    if drawn["label"].nunique() == 2:
+    sample = texts.join(F.broadcast(bad.union(good)), "doc_id").toPandas().sort_values(["doc_id", "text"])
+    data = [text.encode("utf-8", "replace") for text in sample["text"]]
+    if sample["label"].nunique() == 2:
         network = ByteNetwork()
-        network.learn(data, drawn["label"].tolist())
+        network.learn(data, sample["label"].tolist())
         return network
-    return ByteNetwork(0.0 if not data else 30.0 if drawn["label"].iloc[0] else -30.0)
+    return ByteNetwork(0.0 if not data else 30.0 if sample["label"].iloc[0] else -30.0)
 
 
 def probability(spark: SparkSession, network: ByteNetwork) -> Callable[[str], Column]:

@@ -36,3 +36,14 @@ def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFra
     """The rows of ``docs``, all columns, whose id is in ``ids``; a null id matches a null id."""
     wanted = ids.select(F.col(id_col).alias("__wanted"))
     return docs.join(wanted, docs[id_col].eqNullSafe(wanted["__wanted"]), "left_semi")
+
+
+def drawn(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """At most ``most`` rows by the order of a hash of their ids.
+
+    Only rows below a hash limit are sorted, about twice as many as wanted in
+    all, so what the sort gathers doesn't grow with the number of partitions.
+    """
+    draw = F.pmod(F.xxhash64(id_col), F.lit(2**31))
+    limit = int(2**31 * min(1.0, (2 * most + 100) / max(1, rows.count())))
+    return rows.filter(draw < limit).orderBy(draw, id_col).limit(most)

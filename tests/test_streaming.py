@@ -11,6 +11,7 @@ from helpers import assert_same_rows
 from tillroll.operators import features as feat
 from tillroll.sources import landing
 from tillroll.sources.tables import PURCHASE_LINE_SCHEMA
+from tillroll.streaming.batches import stream_folder
 from tillroll.streaming import landing_stream, training_stream
 
 HEADER = ",customer_id,date,quantity,price,product_id,product_category,country"
@@ -28,12 +29,12 @@ def test_landing_stream_resumes_without_repeats(spark, tmp_path):
     write_file(landing_root, "inbound/2021-01-01/f0.csv", ["0,1,20210101,1,2.50,7,a,France", "1,x,20210101,1,2.50,7,a,b"])
     write_file(landing_root, "inbound/2021-01-02/f1.csv", ['0,2,20201201,1,1.00,8,"c, d",Peru'], crlf=True)
     landing_stream.start_landing_ingest(spark, str(landing_root), out, ckpt).awaitTermination()
-    first = landing_stream.ingested_rows(spark, out).count()
+    first = landing_stream.ingested_rows(spark, out, ckpt).count()
     landing_stream.start_landing_ingest(spark, str(landing_root), out, ckpt).awaitTermination()
-    assert landing_stream.ingested_rows(spark, out).count() == first == 2
+    assert landing_stream.ingested_rows(spark, out, ckpt).count() == first == 2
     write_file(landing_root, "inbound/2021-01-03/f2.csv", ["0,3,NA,,,9,e,Chile", "1,3,20210103,1"])
     landing_stream.start_landing_ingest(spark, str(landing_root), out, ckpt).awaitTermination()
-    rows = {(r["file_name"], r["line_no"]): r for r in landing_stream.ingested_rows(spark, out).collect()}
+    rows = {(r["file_name"], r["line_no"]): r for r in landing_stream.ingested_rows(spark, out, ckpt).collect()}
     assert set(rows) == {
         ("inbound/2021-01-01/f0.csv", 2),
         ("inbound/2021-01-02/f1.csv", 2),
@@ -41,13 +42,22 @@ def test_landing_stream_resumes_without_repeats(spark, tmp_path):
     }
     assert rows[("inbound/2021-01-02/f1.csv", 2)]["product_category"] == "c, d"
     assert rows[("inbound/2021-01-03/f2.csv", 2)]["date"] == "0"
-    rejects = {(r["file_name"], r["line_no"]): r["reason"] for r in landing_stream.quarantined_lines(spark, out).collect()}
+    rejects = {(r["file_name"], r["line_no"]): r["reason"] for r in landing_stream.quarantined_lines(spark, out, ckpt).collect()}
     assert rejects == {("inbound/2021-01-01/f0.csv", 3): "customer_id", ("inbound/2021-01-03/f2.csv", 3): "field_count"}
     delivered = landing.read_delivered_files(spark, str(landing_root / "inbound/*/*.csv"), str(tmp_path / "staged"))
     batch = landing.accepted_rows(landing.parse_lines(delivered))
     assert batch.count() == 3
 
 
+def test_landing_stream_with_a_new_checkpoint_returns_every_line_once(spark, tmp_path):
+    landing_root, out = tmp_path / "landing", str(tmp_path / "out")
+    for n in (1, 2):
+        write_file(landing_root, f"inbound/2021-01-0{n}/f.csv", [f"0,{n},20210101,1,2.50,7,a,France"])
+        ckpt = str(tmp_path / f"ckpt{n}")
+        landing_stream.start_landing_ingest(spark, str(landing_root), out, ckpt).awaitTermination()
+    assert sorted(r["customer_id"] for r in landing_stream.ingested_rows(spark, out, ckpt).collect()) == [1, 2]
+
+
 # Made-up purchase lines, delivered in three chunks; the last holds a late line.
 CHUNKS = [
     [(0, 1, "20210101", 1, "5.00", 1, "a", "X"), (1, 2, "20210201", 1, "7.00", 2, "a", "Y")],
@@ -71,11 +81,11 @@ def test_training_stream_equals_batch_table(spark, tmp_path, compact_every):
             training_stream.start_training_stream(
                 spark, source, PURCHASE_LINE_SCHEMA, folder, ckpt, compact_every=compact_every
             ).awaitTermination()
-    got = training_stream.current_training_table(spark, folder)
+    got = training_stream.current_training_table(spark, folder, ckpt)
     usable = feat.usable_lines(as_lines(spark, [r for c in CHUNKS for r in c]))
     expected = feat.training_table(usable, feat.resolve_horizon(usable))
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
     assert got.count() == 2
     if compact_every:
-        assert (tmp_path / "state" / "snapshot" / "batch_id=1" / "_SUCCESS").exists()
-        assert training_stream._batch_ids(spark, str(tmp_path / "state" / "snapshot")) == [1]
+        assert list((tmp_path / "state").glob("stream-*/snapshot/batch_id=1/_SUCCESS"))
+        assert training_stream._batch_ids(spark, f"{stream_folder(spark, folder, ckpt)}/snapshot") == [1]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import landing
-from tillroll.streaming.batches import write_batch_once
+from tillroll.streaming.batches import stream_folder, write_batch_once
 
 
 def _relative_name(path_col, root: str):
@@ -28,8 +28,9 @@ def _regex_path(path: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in path.lstrip("/"))
 
 
-def _write_batch(out_folder: str):
+def _write_batch(folder: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        out_folder = stream_folder(batch.sparkSession, folder, checkpoint)
         lines = landing.lines_from_file_text(batch)
         parsed = landing.parse_lines(lines).persist()
         accepted = landing.accepted_rows(parsed)
@@ -63,16 +64,16 @@ def start_landing_ingest(
         .load(f"{landing_root.rstrip('/')}/{pattern}")
         .select(_relative_name(F.col("_metadata.file_path"), landing_root).alias("file_name"), "value")
     )
-    writer = files.writeStream.foreachBatch(_write_batch(out_folder)).option("checkpointLocation", checkpoint)
+    writer = files.writeStream.foreachBatch(_write_batch(out_folder, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def ingested_rows(spark: SparkSession, out_folder: str) -> DataFrame:
+def ingested_rows(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
     """Every accepted row written by the ingest so far."""
-    return spark.read.parquet(f"{out_folder}/raw").drop("batch_id")
+    return spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/raw").drop("batch_id")
 
 
-def quarantined_lines(spark: SparkSession, out_folder: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
     """Every rejected line written by the ingest so far, with its reason."""
-    return spark.read.parquet(f"{out_folder}/quarantine").drop("batch_id")
+    return spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/quarantine").drop("batch_id")

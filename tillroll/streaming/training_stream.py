@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import features as feat
-from tillroll.streaming.batches import write_batch_once
+from tillroll.streaming.batches import stream_folder, write_batch_once
 
 
 def daily_summary(lines: DataFrame) -> DataFrame:
@@ -70,9 +70,10 @@ def _batch_ids(spark, path: str) -> list[int]:
     return ids
 
 
-def _publish_batch(folder: str, horizon_days: int, compact_every: int):
+def _publish_batch(target: str, checkpoint: str, horizon_days: int, compact_every: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        folder = stream_folder(spark, target, checkpoint)
         write_batch_once(daily_summary(batch), f"{folder}/summary/batch_id={batch_id}")
         summary = _summary_so_far(spark, folder, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
@@ -106,15 +107,15 @@ def start_training_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_folder)
     )
-    writer = lines.writeStream.foreachBatch(_publish_batch(folder, horizon_days, compact_every)).option(
+    writer = lines.writeStream.foreachBatch(_publish_batch(folder, checkpoint, horizon_days, compact_every)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_training_table(spark: SparkSession, folder: str) -> DataFrame:
+def current_training_table(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     """The most recently published training table."""
-    published = spark.read.parquet(f"{folder}/published")
+    published = spark.read.parquet(f"{stream_folder(spark, folder, checkpoint)}/published")
     latest = published.agg(F.max("batch_id")).first()[0]
     return published.where(F.col("batch_id") == latest).drop("batch_id")

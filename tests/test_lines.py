@@ -24,7 +24,8 @@ def data(folder):
     "name",
     ["fill_missing", "drop_index_column", "conform_narrow_types", "normalized_weights",
      "product_id_fanout_check", "sales_split", "products_split", "distinct_customers",
-     "first_purchase", "enrich_lines", "country_counts", "category_counts", "scored_population"],
+     "first_purchase", "enrich_lines", "country_counts", "category_counts", "scored_population",
+     "attach_products"],
 )
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_matches_result_sql(spark, name, folder):

@@ -39,8 +39,16 @@ def first_purchase(usable: DataFrame) -> DataFrame:
 
 
 def first_country(usable: DataFrame, order: tuple[str, ...] = ("_c0",)) -> DataFrame:
-    """Per customer with a usable line: the country of the first purchase."""
-    return usable.groupBy("customer_id").agg(first_known("country", order))
+    """Per customer with a usable line: the country of the first purchase.
+
+    Lines are first reduced to one row per customer, day and country, which
+    Spark does by hashing; only those few rows are compared as structs, which
+    needs a sort.
+    """
+    if len(order) > 1:
+        return usable.groupBy("customer_id").agg(first_known("country", order))
+    days = usable.groupBy("customer_id", "purchase_date", "country").agg(F.min(order[0]).alias(order[0]))
+    return days.groupBy("customer_id").agg(first_known("country", order))
 
 
 def enrich_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
@@ -84,8 +92,7 @@ def approx_customers_per_country(lines: DataFrame, relative_sd: float = 0.01) ->
     """Estimated distinct customers per country as entered on the lines.
 
     HyperLogLog++ sketches merge across tasks in fixed memory per group; with
-    a relative standard deviation of 1 % the estimates stay within a few
-    percent, and small counts are exact in the sketch's sparse mode.
+    a relative standard deviation of 1 % the estimates stay within a few percent.
     """
     return lines.groupBy("country").agg(
         F.approx_count_distinct("customer_id", rsd=relative_sd).cast("bigint").alias("customers")

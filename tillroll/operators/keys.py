@@ -22,7 +22,6 @@ from pyspark.sql.window import Window
 from tillroll.functions.hashing import value_hash, weighted_choice
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-MAX_LABELS = 10_000
 
 
 def rank_copies(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -63,21 +62,17 @@ def with_line_key(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFr
 
 
 def load_labels(weights: DataFrame, domain: str) -> list[tuple[str, int]]:
-    """The (label, weight) list of one domain, checked to be small, in label order.
+    """The (label, weight) list of one domain, in label order.
 
-    The list becomes a literal CASE expression, so its size is bounded before
-    it is brought to the driver.
+    The list is configuration and becomes a literal CASE expression.
     """
     rows = (
         weights.where(F.col("domain") == domain)
         .select("label", "weight")
         .distinct()
         .orderBy("label")
-        .limit(MAX_LABELS + 1)
         .collect()
     )
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"domain {domain!r} has more than {MAX_LABELS} labels")
     return [(r["label"], int(r["weight"])) for r in rows]
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.operators import features as feat
+from tillroll.operators import splits
+from tillroll.operators.cleaning import fill_missing
 from tillroll.session import run_folder
 from tillroll.sources.tables import PURCHASE_COLUMNS, purchase_lines
 from tillroll.sources.writers import write_parquet_table
@@ -128,6 +130,19 @@ FROM r LEFT JOIN t USING (customer_id)
 """
 )
 
+# The same table over the pairs of lines that share a product id, after zero-filling.
+EXTRACT_FEATURES_WEIGHTED_SQL = (
+    """
+WITH filled AS (
+  SELECT coalesce(customer_id, 0) AS customer_id, date, coalesce(product_id, 0) AS product_id,
+         coalesce(price, 0) AS price
+  FROM original_data),
+pairs AS (SELECT s.customer_id, s.date, p.price FROM filled s JOIN filled p USING (product_id))
+SELECT * FROM ("""
+    + CLV_TRAINING_TABLE_SQL.replace("FROM original_data", "FROM pairs")
+    + ")\n"
+)
+
 # Backtest at a fixed cutoff (2022-03-31) with a 60-day window.
 CLV_TRAINING_TABLE_AT_CUTOFF_SQL = """
 WITH parsed AS (
@@ -259,6 +274,16 @@ def clv_training_table_at_cutoff(
     return feat.training_table(usable, feat.resolve_horizon(usable, horizon_days, cutoff))
 
 
+def extract_features_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table of the purchase-history extract, without forming its pairs.
+
+    Missing ids and prices are zero-filled first, as the daily refresh does.
+    """
+    lines = fill_missing(purchase_lines(spark, data_dir), ["customer_id", "product_id", "price"])
+    usable = feat.usable_lines(splits.extract_line_weights(lines, lines))
+    return feat.training_table(usable, feat.resolve_horizon(usable), "pair_lines", "pair_amount")
+
+
 def preview_customers(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` customers of the training table, in customer order."""
     return clv_training_table(spark, data_dir).orderBy("customer_id").limit(n)

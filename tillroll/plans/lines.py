@@ -95,6 +95,11 @@ FROM sales s JOIN products p ON s.product_id = p.product_id
 ORDER BY s.customer_id NULLS FIRST, s.date NULLS FIRST
 """
 
+ATTACH_PRODUCTS_SQL = f"""
+SELECT s.customer_id, s.country, s.date, s.product_id, p.quantity, p.price, p.category
+FROM ({SALES_SPLIT_SQL}) s LEFT JOIN ({PRODUCTS_SPLIT_SQL}) p USING (product_id)
+"""
+
 DISTINCT_CUSTOMERS_SQL = """
 SELECT DISTINCT customer_id FROM original_data WHERE customer_id IS NOT NULL
 """
@@ -256,6 +261,12 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.purchase_history(splits.sales_table(lines), splits.products_table(lines))
 
 
+def attach_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line with quantity, price and category of its product rows, if any."""
+    lines = purchase_lines(spark, data_dir)
+    return splits.attach_products(splits.sales_table(lines), splits.products_table(lines))
+
+
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null customer ids of the purchase lines."""
     return customers.distinct_customers(purchase_lines(spark, data_dir))
@@ -298,8 +309,7 @@ def scored_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with each customer's first-purchase country."""
     usable = _usable(spark, data_dir)
     h = feat.resolve_horizon(usable)
-    return feat.training_table(usable, h, extra={"country": customers.first_known("country")})
-
+    return feat.training_table(usable, h).join(customers.first_country(usable), "customer_id", "left")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,13 @@ def _write_batch(folder: str, checkpoint: str):
         out_folder = stream_folder(batch.sparkSession, folder, checkpoint)
         lines = landing.lines_from_file_text(batch)
         parsed = landing.parse_lines(lines).persist()
+        counts = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
         accepted = landing.accepted_rows(parsed)
         rejected = landing.rejected_lines(parsed)
         write_batch_once(accepted, f"{out_folder}/raw/batch_id={batch_id}")
         write_batch_once(rejected, f"{out_folder}/quarantine/batch_id={batch_id}")
+        files = batch.select("file_name").join(counts, "file_name", "left")
+        write_batch_once(files, f"{out_folder}/files/batch_id={batch_id}")
         parsed.unpersist()
 
     return write
@@ -77,3 +80,13 @@ def ingested_rows(spark: SparkSession, out_folder: str, checkpoint: str) -> Data
 def quarantined_lines(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
     """Every rejected line written by the ingest so far, with its reason."""
     return spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/quarantine").drop("batch_id")
+
+
+def ingested_row_counts(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
+    """Per file taken in so far: data lines read, and rows stored as loaded and as rejected."""
+    files = spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/files")
+    for name, rows in (("loaded", ingested_rows), ("rejected", quarantined_lines)):
+        stored = rows(spark, out_folder, checkpoint).groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
+        files = files.join(stored, "file_name", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("data_lines", "loaded", "rejected")]
+    return files.select("file_name", *counts)

@@ -49,6 +49,22 @@ def test_near_copies_share_a_class(spark):
     assert rows[5] == rows[6] == rows[7] == 5 and rows[8] == rows[9] == 8 and rows[11] == 11
 
 
+def test_near_copies_meet_behind_a_common_passage(spark):
+    # Made-up texts: many with small ids share half their words with two groups of near copies.
+    common = prose(20, 150)
+    texts = [f"{common} {prose(100 + n, 150)}" for n in range(150)]
+    texts += [f"{common} {prose(300 + n, 8)}" for n in range(6)]
+    rows = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()}
+    assert [rows[n] for n in range(156)] == [*range(150), *[150] * 6]
+
+
+def test_blocks_of_a_bucket_leave_no_similar_texts_apart():
+    base = np.arange(200, dtype=np.uint32)
+    texts = [near_dedup.shingles(np.r_[base[: 200 - 12 * n], base[: 12 * n] + 1000]) for n in range(8)]
+    for block in (np.zeros(8, int), np.arange(8) % 2):
+        assert len([*near_dedup.joining_pairs(texts, np.arange(8), block)]) == 7
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.similarity(a, a) == 1

@@ -7,10 +7,14 @@ text order, so texts share a sketch only if they share shingles in the same
 order.  At a similarity of 0.8 two texts share one sketch with probability
 0.41, and at least one of ``SKETCHES`` with probability over 0.99999.
 
-Texts that share a sketch form a bucket, and each is compared with the
-bucket's smallest id, never with all others; linked texts form a class.  The
-comparison aligns the shingle sequences within a band around the diagonal:
-shingles aligned in order, over all shingles of both, is the similarity.
+Texts that share a sketch form a bucket, and each is first compared with the
+bucket's smallest id, which settles groups of near copies in linear time.
+Where a text differs from that leader, as when a common passage brings unlike
+texts together, all texts of the bucket that are not linked yet are compared
+too; counts of shingles rule most of these pairs out without loss.  Linked
+texts form a class.  The comparison aligns the shingle sequences within a band
+around the diagonal: shingles aligned in order, over all shingles of both, is
+the similarity.
 
 Defined cases: texts with equal words are one text from the start, so large
 groups of copies cost nothing more; null and empty texts are copies of each
@@ -44,6 +48,10 @@ WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MEMO_WORDS = 1_000_000
 BATCH_WORDS = 2_000_000
+# Texts and bytes of words that a large bucket's blocks hold; blocks are compared two by two.
+BLOCK_TEXTS = 2000
+BLOCK_BYTES = 16_000_000
+BINS = 256
 
 
 class WordHashes(dict):
@@ -97,12 +105,16 @@ def sketches(hashes: np.ndarray) -> list[int]:
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles over all shingles of two texts given by their words; 0 where ``least`` is out of reach.
+    """Aligned shingles over all shingles of two texts given by their words; 0 where ``least`` is out of reach."""
+    return aligned(shingles(a), shingles(b), least)
+
+
+def aligned(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+    """The similarity of two texts given by their shingles.
 
     Texts this similar differ by at most ``(1 - least) * size`` shingles before
     any aligned one, which is the half-width of the band.
     """
-    a, b = shingles(a), shingles(b)
     if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
         return float(len(a) == len(b))
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -124,6 +136,25 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return len(ends) / (len(a) + len(b) - len(ends))
 
 
+def joining_pairs(texts: list[np.ndarray], group: np.ndarray, block: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Similar pairs that join the groups of texts given by their shingles, until no similar texts are apart.
+
+    Texts of two blocks are compared across the blocks only.  Two texts share
+    no more shingles than their counts by hash allow, so pairs whose counts
+    differ too much need no alignment.
+    """
+    group, across = group.copy(), block.min() != block.max()
+    sizes = np.array([len(t) for t in texts])
+    counts = np.array([np.bincount((t % np.uint64(BINS)).astype(np.int64), minlength=BINS) for t in texts], np.int32)
+    for i in range(len(texts) - 1):
+        rest = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & ((block[i + 1 :] != block[i]) | (not across)))
+        shared = np.minimum(counts[i], counts[rest]).sum(axis=1)
+        for j in rest[shared >= SIMILARITY * (sizes[i] + sizes[rest] - shared)].tolist():
+            if group[i] != group[j] and aligned(texts[i], texts[j]) >= SIMILARITY:
+                group[group == group[j]] = group[i]
+                yield i, j
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``words`` (their 32-bit hashes as bytes), their ``digest``, and ``sketches``."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -176,6 +207,36 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(align, pairs.select("a", "b").schema)
 
 
+def links_beside_leaders(buckets: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs ``a, b`` that ``links`` to the buckets' leaders don't connect.
+
+    ``buckets`` has a row ``bucket, a, b, size`` for each text ``a`` of a bucket led by ``b``.
+    """
+    led = F.coalesce("led", F.col("a") == F.col("b"))
+    members = buckets.join(links.withColumn("led", F.lit(True)), ["a", "b"], "left").withColumn("led", led)
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_BYTES)).cast("int")
+    mixed = (
+        members.groupBy("bucket")
+        .agg(blocks.alias("blocks"), F.count("*").alias("n"), F.min("led").alias("settled"))
+        .filter("n > 2 and not settled")
+    )
+    rows = (
+        members.join(mixed, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "a", "led")
+        .join(texts.select(F.col("doc_id").alias("a"), "words"), "a")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        found = [shingles(np.frombuffer(words.as_buffer(), np.uint32)) for words in table["words"]]
+        group = np.where(table["led"].to_numpy(), -1, np.arange(len(found)))
+        pairs = np.array([*joining_pairs(found, group, table["block"].to_numpy())], np.int64).reshape(-1, 2)
+        return pa.table({name: table["a"].take(pa.array(side)) for name, side in zip("ab", pairs.T)})
+
+    return rows.groupBy("bucket", "low", "high").applyInArrow(compare, links.select("a", "b").schema)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id, class_id, kept``; the document that names its class is kept."""
     prints = stored(fingerprints(docs), "near-dedup")
@@ -183,16 +244,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(prints.select("doc_id", "digest").join(copies, "digest"), "near-dedup-copies")
 
     distinct = prints.join(copies.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = distinct.select("doc_id", F.explode("sketches").alias("bucket"))
+    size = F.length("words").alias("size")
+    entries = distinct.select("doc_id", size, F.explode(F.array_distinct("sketches")).alias("bucket"))
     firsts = entries.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
-    pairs = (
-        entries.withColumnRenamed("doc_id", "a")
-        .join(firsts.drop("last"), "bucket")
-        .filter("a > b")
-        .select("a", "b")
-        .distinct()
-    )
-    classes = connected(stored(similar_pairs(stored(pairs, "near-dedup-pairs"), prints), "near-dedup-links"))
+    buckets = stored(entries.withColumnRenamed("doc_id", "a").join(firsts.drop("last"), "bucket"), "near-dedup-buckets")
+    pairs = stored(buckets.filter("a > b").select("a", "b").distinct(), "near-dedup-pairs")
+    links = stored(similar_pairs(pairs, prints), "near-dedup-links")
+    others = stored(links_beside_leaders(buckets, links, prints), "near-dedup-links")
+    classes = connected(links.unionByName(others))
     named = join_keys(members, classes.withColumnRenamed("node", "text_id"), ["text_id"], "left")
     class_id = F.coalesce("component", "text_id")
     return named.select("doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept"))

@@ -49,6 +49,13 @@ def test_near_copies_share_a_class(spark):
     assert rows[5] == rows[6] == rows[7] == 5 and rows[8] == rows[9] == 8 and rows[11] == 11
 
 
+def test_different_texts_without_an_id_or_under_one_id_stay(spark):
+    texts = [(None, prose(1, 90)), (None, prose(2, 90)), (None, prose(2, 90) + " end"), (7, prose(3, 90)), (7, prose(4, 90)), (8, prose(4, 90))]
+    docs = spark.createDataFrame(texts + texts[3:4], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_dedup.drop_near_copies(docs).collect()]
+    assert len(kept) == 4 and {texts[0], texts[3], texts[4]} < {*kept}
+
+
 def test_near_copies_meet_behind_a_common_passage(spark):
     # Made-up texts: many with small ids share half their words with two groups of near copies.
     common = prose(20, 150)

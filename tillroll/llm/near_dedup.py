@@ -20,8 +20,9 @@ Defined cases: texts with equal words are one text from the start, so large
 groups of copies cost nothing more; null and empty texts are copies of each
 other; a text of fewer than five words is one shingle; texts are compared
 whole, whatever their length; the smallest id (null last) names the class;
-rows that repeat an id are one document; an empty table gives an empty result;
-other columns are ignored.
+different texts under one id, or without an id, are documents of their own,
+and rows that repeat an id and a text are one document; an empty table gives
+an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected
-from tillroll.llm.tables import join_keys, only_ids, stored
+from tillroll.llm.tables import stored
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -155,16 +156,30 @@ def joining_pairs(texts: list[np.ndarray], group: np.ndarray, block: np.ndarray)
                 yield i, j
 
 
+def text_hash() -> Column:
+    """Tells different texts under the same id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def document() -> Column:
+    """A row's id, text and number, in the order by which the first document of a class is found."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
+
+
+def is_first() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``words`` (their 32-bit hashes as bytes), their ``digest``, and ``sketches``."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    names = ["doc_id", "words", "digest", "sketches"]
+    """Per document: ``doc_id, text_hash, words`` (their 32-bit hashes as bytes), their ``digest``, and ``sketches``."""
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    names = ["doc_id", "text_hash", "words", "digest", "sketches"]
     kinds = [pa.binary(), pa.binary(), pa.list_(pa.int64())]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            ids, out, size = batch["doc_id"], [[], [], []], 0
+            ids, hashes, out, size = batch["doc_id"], batch["text_hash"], [[], [], []], 0
             start = 0
             for n, text in enumerate(batch["text"]):
                 found = WORD.findall(text.as_py().lower())
@@ -174,15 +189,15 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                     column.append(value)
                 size += len(words)
                 if size >= BATCH_WORDS:
-                    yield pa.record_batch([ids[start : n + 1], *map(pa.array, out, kinds)], names)
+                    yield pa.record_batch([ids[start : n + 1], hashes[start : n + 1], *map(pa.array, out, kinds)], names)
                     out, size, start = [[], [], []], 0, n + 1
-            yield pa.record_batch([ids[start:], *map(pa.array, out, kinds)], names)
+            yield pa.record_batch([ids[start:], hashes[start:], *map(pa.array, out, kinds)], names)
 
     return rows.mapInArrow(
         read,
         T.StructType(
             [
-                rows.schema["doc_id"],
+                *rows.schema.fields[:2],
                 T.StructField("words", T.BinaryType()),
                 T.StructField("digest", T.BinaryType()),
                 T.StructField("sketches", T.ArrayType(T.LongType())),
@@ -192,10 +207,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose texts are similar, by alignment."""
-    words = texts.select("doc_id", "words")
-    left = words.withColumnsRenamed({"doc_id": "a", "words": "a_words"})
-    right = words.withColumnsRenamed({"doc_id": "b", "words": "b_words"})
+    """The pairs ``a, b`` of row numbers whose texts are similar, by alignment."""
+    words = texts.select("row", "words")
+    left = words.withColumnsRenamed({"row": "a", "words": "a_words"})
+    right = words.withColumnsRenamed({"row": "b", "words": "b_words"})
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_words", "b_words")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +240,7 @@ def links_beside_leaders(buckets: DataFrame, links: DataFrame, texts: DataFrame)
         .withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "a", "led")
-        .join(texts.select(F.col("doc_id").alias("a"), "words"), "a")
+        .join(texts.select(F.col("row").alias("a"), "words"), "a")
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -237,31 +252,53 @@ def links_beside_leaders(buckets: DataFrame, links: DataFrame, texts: DataFrame)
     return rows.groupBy("bucket", "low", "high").applyInArrow(compare, links.select("a", "b").schema)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id, class_id, kept``; the document that names its class is kept."""
-    prints = stored(fingerprints(docs), "near-dedup")
-    copies = prints.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    members = stored(prints.select("doc_id", "digest").join(copies, "digest"), "near-dedup-copies")
+def near_classes(docs: DataFrame) -> DataFrame:
+    """Per row: ``doc_id, text_hash`` and ``first``, the document that names its class, with the same two fields.
 
-    distinct = prints.join(copies.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
+    Ids may be missing or repeat, so texts are told apart by row numbers, which
+    stay as they are once written.
+    """
+    prints = stored(fingerprints(docs).withColumn("row", F.monotonically_increasing_id()), "near-dedup")
+    copies = prints.groupBy("digest").agg(F.min(document()).alias("first"))
+    members = stored(prints.select("doc_id", "text_hash", "digest").join(copies, "digest"), "near-dedup-copies")
+
+    distinct = prints.join(copies.select("first.row"), "row", "left_semi")
     size = F.length("words").alias("size")
-    entries = distinct.select("doc_id", size, F.explode(F.array_distinct("sketches")).alias("bucket"))
-    firsts = entries.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
-    buckets = stored(entries.withColumnRenamed("doc_id", "a").join(firsts.drop("last"), "bucket"), "near-dedup-buckets")
+    entries = distinct.select("row", size, F.explode(F.array_distinct("sketches")).alias("bucket"))
+    firsts = entries.groupBy("bucket").agg(F.min("row").alias("b"), F.max("row").alias("last")).filter("b < last")
+    buckets = stored(entries.withColumnRenamed("row", "a").join(firsts.drop("last"), "bucket"), "near-dedup-buckets")
     pairs = stored(buckets.filter("a > b").select("a", "b").distinct(), "near-dedup-pairs")
     links = stored(similar_pairs(pairs, prints), "near-dedup-links")
     others = stored(links_beside_leaders(buckets, links, prints), "near-dedup-links")
-    classes = connected(links.unionByName(others))
-    named = join_keys(members, classes.withColumnRenamed("node", "text_id"), ["text_id"], "left")
-    class_id = F.coalesce("component", "text_id")
-    return named.select("doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept"))
+    linked = connected(links.unionByName(others))
+
+    nodes = linked.unionByName(linked.select(F.col("component").alias("node"), "component").distinct())
+    texts = prints.select(F.col("row").alias("node"), document().alias("text"))
+    names = nodes.join(texts, "node").groupBy("component").agg(F.min("text").alias("name"))
+    named = nodes.join(names, "component").select("node", "name")
+    return members.join(named, F.col("first.row") == F.col("node"), "left").select(
+        "doc_id", "text_hash", F.coalesce("name", "first").alias("first")
+    )
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id, class_id, kept``; the document that names its class is kept."""
+    return near_classes(docs).select("doc_id", F.col("first.doc_id").alias("class_id"), is_first().alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class of near duplicates, all columns kept; repeats of an id go too."""
-    kept = only_ids(docs, near_duplicates(docs).filter("kept"))
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return kept.withColumn("__copy", F.row_number().over(same)).filter("__copy = 1").drop("__copy")
+    """One document of each class of near duplicates, all columns kept; repeats of an id with its text go too."""
+    kept = near_classes(docs).filter(is_first()).select("doc_id", "text_hash")
+    rows = docs.withColumn("__hash", text_hash())
+    wanted = kept.withColumnsRenamed({"doc_id": "__id", "text_hash": "__wanted"})
+    same_row = (F.col("__hash") == F.col("__wanted")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    same = Window.partitionBy("doc_id", "__hash").orderBy("doc_id")
+    return (
+        rows.join(wanted, same_row, "left_semi")
+        .withColumn("__copy", F.row_number().over(same))
+        .filter("__copy = 1")
+        .drop("__copy", "__hash")
+    )
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

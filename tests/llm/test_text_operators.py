@@ -72,6 +72,11 @@ def test_blocks_of_a_bucket_leave_no_similar_texts_apart():
         assert len([*near_dedup.joining_pairs(texts, np.arange(8), block)]) == 7
 
 
+def test_texts_of_symbols_are_told_apart():
+    assert near_dedup.text_units("A b, c!") == ["a", "b", "c"]
+    assert near_dedup.text_units("🙂 !?") == ["🙂", "!", "?"] and near_dedup.text_units(" \n") == []
+
+
 def test_alignment_counts_shingles_in_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_dedup.similarity(a, a) == 1

@@ -18,7 +18,8 @@ the similarity.
 
 Defined cases: texts with equal words are one text from the start, so large
 groups of copies cost nothing more; null and empty texts are copies of each
-other; a text of fewer than five words is one shingle; texts are compared
+other; symbols count as words where a text has nothing else; a text of fewer
+than five words is one shingle; texts are compared
 whole, whatever their length; the smallest id (null last) names the class;
 different texts under one id, or without an id, are documents of their own,
 and rows that repeat an id and a text are one document; an empty table gives
@@ -156,6 +157,11 @@ def joining_pairs(texts: list[np.ndarray], group: np.ndarray, block: np.ndarray)
                 yield i, j
 
 
+def text_units(text: str) -> list[str]:
+    """The text's words in lower case; its characters without white space where it has no words."""
+    return WORD.findall(text.lower()) or list("".join(text.split()))
+
+
 def text_hash() -> Column:
     """Tells different texts under the same id apart."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
@@ -182,7 +188,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             ids, hashes, out, size = batch["doc_id"], batch["text_hash"], [[], [], []], 0
             start = 0
             for n, text in enumerate(batch["text"]):
-                found = WORD.findall(text.as_py().lower())
+                found = text_units(text.as_py())
                 words = np.fromiter(map(known.__getitem__, found), np.uint32, len(found))
                 data = words.tobytes()
                 for column, value in zip(out, (data, xxhash.xxh3_128_digest(data), sketches(shingles(words)))):

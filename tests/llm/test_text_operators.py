@@ -152,6 +152,11 @@ def test_main_text_leaves_the_surroundings_out():
         assert "x()" not in "".join(html_text.main_blocks(odd))
 
 
+def test_comparisons_in_scripts_are_no_tags():
+    page = "<script>for(i=0;i<n;i++){a[i]=0}</script><article><p>Whole text</p></article><script>x</script><p>"
+    assert html_text.main_blocks(page) == ["Whole text"]
+
+
 def test_archive_round_trip_and_lookup(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://b.example.com/x", long), (2, "http://a.example.com/", long), (3, None, None), (4, "http://a.example.com/", "s"), (5, "http://c/", "s")]

@@ -38,6 +38,7 @@ HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
 RAW = set("script style textarea title noscript template iframe svg".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 # Elements inside a line of text; all others are blocks.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -88,7 +89,6 @@ def parse(page: str) -> Node:
     root = Node("body", None)
     node, stack = root, []  # open elements: (tag, node to return to, whether it is left out)
     hidden = links = at = 0
-    raw = ""
 
     def close(depth: int) -> None:
         nonlocal node, hidden, links
@@ -106,17 +106,13 @@ def parse(page: str) -> Node:
             node.chars += size
             node.link_chars += size * (links > 0)
 
-    for mark in MARKUP.finditer(page):
+    while mark := MARKUP.search(page, at):
         ending, tag = mark[1], (mark[2] or "").lower()
-        if raw and not (ending and tag == raw):
-            continue
-        if not raw:
-            say(page[at : mark.start()])
+        say(page[at : mark.start()])
         at = mark.end()
         if not tag:
             continue
         if ending:
-            raw = ""
             depth = next((n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == tag), None)
             if depth is not None:
                 close(depth)
@@ -144,18 +140,19 @@ def parse(page: str) -> Node:
                     break
                 if stack[n][0] in LISTS:
                     break
+        if tag in RAW:  # what looks like a tag in there is none
+            end = RAW_ENDS[tag].search(page, at)
+            at = end.end() if end else len(page)
+            continue
         out = left_out(tag, mark[3], any(s[0] == "article" for s in stack))
         stack.append((tag, node, out))
         hidden += out
         links += tag == "a"
-        if tag in RAW:
-            raw = tag
-        elif tag not in INLINE and not hidden:
+        if tag not in INLINE and not hidden:
             child = Node(tag, node)
             node.parts.append(child)
             node = child
-    if not raw:
-        say(page[at:])
+    say(page[at:])
     return root
 
 

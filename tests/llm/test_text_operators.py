@@ -157,6 +157,16 @@ def test_comparisons_in_scripts_are_no_tags():
     assert html_text.main_blocks(page) == ["Whole text"]
 
 
+def test_wrappers_and_headings_with_telling_names_stay():
+    text = "Long article text. " * 9
+    for name in ("content-sidebar-wrap", "page has-sidebar", "sidebar"):
+        for tag in ("article", "div"):
+            page = f"<div class='{name}'><{tag}><h2 id='related-work'>Work</h2><p>{text}</p></{tag}></div><div class='ad'>buy</div>"
+            assert html_text.main_blocks(page) == ["Work", text.strip()]
+    page = f"<article><h2 id='search'>Search</h2><p>{text}</p><div class='share social'>post</div></article>"
+    assert html_text.main_blocks(page) == ["Search", text.strip()]
+
+
 def test_archive_round_trip_and_lookup(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://b.example.com/x", long), (2, "http://a.example.com/", long), (3, None, None), (4, "http://a.example.com/", "s"), (5, "http://c/", "s")]

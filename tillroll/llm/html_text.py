@@ -5,7 +5,7 @@ its characters per tag, lowered by the share of link text.  The node whose
 children's densities add up highest holds the article; the lowest density on
 the path from it to the body is the threshold that its neighbours must reach
 to belong to it.  Elements that announce themselves as menus, footers, adverts,
-comments and the like are left out from the start.
+comments and the like are left out from the start, unless they hold the article.
 
 Defined cases: null and empty pages, and pages without text, give an empty
 text; unclosed and stray tags are repaired as browsers do; a tag cut off at
@@ -53,6 +53,7 @@ AROUND = set(
     "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
     "contentinfo search alert".split()
 )
+TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 p".split())
 # An open element that a new one of the same group ends.
 ENDS = {t: group for group in ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in group}
 LISTS = set("ul ol dl table tbody thead select".split())
@@ -61,11 +62,12 @@ LISTS = set("ul ol dl table tbody thead select".split())
 class Node:
     """A block element: its children and texts in page order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "tags", "link_tags", "chars", "link_chars", "density")
+    __slots__ = ("tag", "parent", "parts", "around", "tags", "link_tags", "chars", "link_chars", "density")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
         self.parts: list[Node | str] = []
+        self.around = False  # named like something that surrounds an article
         self.tags = self.link_tags = self.chars = self.link_chars = 0
         self.density = 0.0
 
@@ -73,15 +75,47 @@ class Node:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
+def names(attributes: str) -> set[str]:
+    """Whole names in class, id and role."""
+    return {name for value in NAMED.findall(attributes) for name in value.lower().strip("\"'").split()}
+
+
+def named_around(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether a name consists of words for an article's surroundings; an article's headings and paragraphs never count."""
+    if not attributes or tag in ("html", "body", "article", "main") or inside_article and tag in TEXT_BLOCKS:
+        return False
+    return any(set(re.split(r"[-_]+", name)) <= AROUND for name in names(attributes))
+
+
 def left_out(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in LEFT_OUT or (tag == "header" and not inside_article):
         return True
     if not attributes:
         return False
-    words = {w for value in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    return tag not in ("html", "body", "article", "main") and bool(words & AROUND) or (
-        tag == "article" and bool(words & {"comment", "reply"})
-    ) or bool(HIDDEN.search(attributes))
+    return tag == "article" and bool(names(attributes) & {"comment", "reply"}) or bool(HIDDEN.search(attributes))
+
+
+def drop_surroundings(root: Node) -> None:
+    """Take out the blocks named like surroundings, but none that holds the article.
+
+    That is the longest article or main element, or else most of the page's text.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.children())
+    if not any(n.around for n in nodes):
+        return
+    sizes = {id(n): n.chars for n in nodes}
+    for node in reversed(nodes):
+        if node.parent:
+            sizes[id(node.parent)] += sizes[id(node)]
+    article = max((n for n in nodes if n.tag in ("article", "main")), key=lambda n: sizes[id(n)], default=None)
+    holders = {id(n) for n in nodes if not article and 2 * sizes[id(n)] > sizes[id(root)]}
+    while article:
+        holders.add(id(article))
+        article = article.parent
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.around or id(p) in holders]
 
 
 def parse(page: str) -> Node:
@@ -144,15 +178,19 @@ def parse(page: str) -> Node:
             end = RAW_ENDS[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
-        out = left_out(tag, mark[3], any(s[0] == "article" for s in stack))
+        inside = any(s[0] == "article" for s in stack)
+        around = named_around(tag, mark[3], inside or any(s[0] == "main" for s in stack))
+        out = left_out(tag, mark[3], inside)
         stack.append((tag, node, out))
         hidden += out
         links += tag == "a"
-        if tag not in INLINE and not hidden:
+        if (tag not in INLINE or around) and not hidden:
             child = Node(tag, node)
+            child.around = around
             node.parts.append(child)
             node = child
     say(page[at:])
+    drop_surroundings(root)
     return root
 
 

@@ -167,6 +167,12 @@ def test_wrappers_and_headings_with_telling_names_stay():
     assert html_text.main_blocks(page) == ["Search", text.strip()]
 
 
+def test_an_article_in_plain_blocks_is_whole():
+    long = "<b>x</b> <i>y</i> <em>z</em> <b>v</b> <i>w</i> " + "long paragraph " * 100
+    page = f"<div><a href=a>one</a> <a href=b>two</a></div><div><h1>{'Head' * 10}</h1><p>{long}</p><p>{'b' * 200}</p><p>{'c' * 60}</p></div>"
+    assert [b[:6] for b in html_text.main_blocks(page)] == ["HeadHe", "x y z ", "bbbbbb", "cccccc"]
+
+
 def test_archive_round_trip_and_lookup(spark, tmp_path):
     long = "é<p>" * 400
     pages = [(1, "http://b.example.com/x", long), (2, "http://a.example.com/", long), (3, None, None), (4, "http://a.example.com/", "s"), (5, "http://c/", "s")]

@@ -62,14 +62,14 @@ LISTS = set("ul ol dl table tbody thead select".split())
 class Node:
     """A block element: its children and texts in page order, and counts over its subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "around", "tags", "link_tags", "chars", "link_chars", "density")
+    __slots__ = ("tag", "parent", "parts", "around", "tags", "link_tags", "chars", "link_chars", "density", "own_density")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent = tag, parent
         self.parts: list[Node | str] = []
         self.around = False  # named like something that surrounds an article
         self.tags = self.link_tags = self.chars = self.link_chars = 0
-        self.density = 0.0
+        self.density = self.own_density = 0.0
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
@@ -194,30 +194,36 @@ def parse(page: str) -> Node:
     return root
 
 
+def composite_density(tags: int, link_tags: int, chars: int, link_chars: int, body_links: float) -> float:
+    """Characters per tag, lowered by the share of link text."""
+    tags = max(tags, 1)
+    if not link_chars:
+        return chars / tags
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + body_links * chars + math.e)
+    ratio = chars / link_chars * tags / max(link_tags, 1)
+    return chars / tags * math.log(max(ratio, 1.0)) / base
+
+
 def measure(root: Node) -> list[Node]:
-    """All nodes, parents first, with counts over their subtrees and their composite density."""
+    """All nodes, parents first, with counts over their subtrees and the densities of subtree and own text."""
     nodes = [root]
     for node in nodes:
         nodes.extend(node.children())
+    own = [(n.tags - len(n.children()), n.link_tags, n.chars, n.link_chars) for n in nodes]
     for node in reversed(nodes):
         if node.parent:
             for count in ("tags", "link_tags", "chars", "link_chars"):
                 setattr(node.parent, count, getattr(node.parent, count) + getattr(node, count))
     body_links = root.link_chars / max(root.chars, 1)
-    for node in nodes:
-        if node.chars:
-            tags, chars, link_chars = max(node.tags, 1), node.chars, max(node.link_chars, 1)
-            plain = max(chars - node.link_chars, 1)
-            base = math.log(chars / plain * node.link_chars + body_links * chars + math.e)
-            ratio = chars / link_chars * tags / max(node.link_tags, 1)
-            node.density = chars / tags * math.log(max(ratio, 1.0)) / base if node.link_chars else chars / tags
+    for node, counts in zip(nodes, own):
+        node.density = composite_density(node.tags, node.link_tags, node.chars, node.link_chars, body_links)
+        node.own_density = composite_density(*counts, body_links)
     return nodes
 
 
 def density_sum(node: Node) -> float:
-    """Densities of the children together; a node's own text counts as a child without tags."""
-    own = node.chars - sum(c.chars for c in node.children())
-    return own + sum(c.density for c in node.children())
+    """Densities of the children together; a node's own text counts as one more child."""
+    return node.own_density + sum(c.density for c in node.children())
 
 
 def main_blocks(page: str) -> list[str]:

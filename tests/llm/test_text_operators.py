@@ -95,6 +95,14 @@ def test_passages_pasted_into_other_documents_are_found_and_cut(spark):
     assert cut[3] is None and len(cut) == 3 + len(ODD)
 
 
+def test_a_passage_repeated_in_one_document_stays_once(spark):
+    passage = "Shared words begin here now. " + prose(4, 60) + ". "
+    docs = documents(spark, [passage * 50, prose(5, 40)])
+    found = passages.repeated_passages(docs)
+    cut = {r.doc_id: r.text for r in passages.without_passages(docs, found).collect()}
+    assert cut == {0: passage, 1: prose(5, 40)}
+
+
 def test_tokens_equal_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
 

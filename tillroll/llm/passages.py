@@ -1,7 +1,7 @@
-"""Removing passages that other documents already hold.
+"""Removing passages that stand earlier in the same or another document.
 
 Every line is cut into sentences; a sentence's digest ignores case and white
-space.  Digests are grouped over all documents, the occurrence in the
+space.  Digests are grouped over all documents, the first occurrence in the
 smallest document id stays, and all others are removable.  A run of removable
 sentences is removed once it is long enough, so common phrases and short
 licence lines stay.  Runs are reported with offsets into the original text.
@@ -11,9 +11,8 @@ which is why units are sentences.
 
 Defined cases: null and empty texts have no passages; sentences of fewer than
 ``LEAST_UNIT`` words count together with short neighbours, and one that stands
-alone doesn't interrupt a run; what a
-document repeats of itself alone stays; rows that repeat an id are one
-document; a null id ranks last; other columns are ignored; an empty table
+alone doesn't interrupt a run; rows that repeat an id are one document; a null
+id ranks last, and what documents without an id repeat among themselves stays; other columns are ignored; an empty table
 gives an empty result.
 """
 
@@ -93,13 +92,13 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_RUN) -> DataFram
     units = stored(sentences(docs), "passages")
     repeated = (
         units.groupBy("high", "low")
-        .agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")).alias("first"), F.count("*").alias("n"))
         .filter("n > 1")
-        .drop("n")
+        .select("high", "low", F.col("first.doc_id").alias("kept_in"), F.col("first.place").alias("kept_place"))
     )
     removable = stored(
         units.join(repeated, ["high", "low"])
-        .filter(~F.col("doc_id").eqNullSafe(F.col("kept_in")))
+        .filter(~F.col("doc_id").eqNullSafe(F.col("kept_in")) | (F.col("doc_id").isNotNull() & (F.col("place") > F.col("kept_place"))))
         .select("doc_id", "place", "start", "end", "words", "kept_in"),
         "passages-removable",
     )
@@ -131,5 +130,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of the documents that an earlier document already holds."""
+    """Passages of the documents that already stand earlier in the same or another document."""
     return repeated_passages(read_table(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tillroll.llm.repeats import without_repeats
-from tillroll.llm.suffix_order import suffix_ranks
+from tillroll.llm.suffix_order import END, equal_neighbours
 
 DOCS = "doc_id long, text string, digest string, start int, kept_in string"
 
@@ -53,11 +53,18 @@ def test_removed_bytes_equal_a_plain_search(spark, least):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
-def test_suffixes_with_equal_beginnings_lie_together(spark):
+def test_suffixes_with_equal_beginnings_are_neighbours(spark):
     draw = random.Random(6)
     strings = {n * 7: [draw.randint(0, 2) for _ in range(draw.randint(1, 40))] for n in range(60)}
-    rows = spark.createDataFrame(list(strings.items()), "string long, items array<long>")
-    ranks = suffix_ranks(rows, 2).collect()
-    assert len(ranks) == sum(map(len, strings.values()))
-    order = [strings[r["string"]][r["place"] :][:9] for r in sorted(ranks, key=lambda r: (r["rank"], r["string"], r["place"]))]
-    assert order == sorted(order)
+    rows = [
+        (n, k, *(s + [END] * 2)[k : k + 3], hash(tuple(s[k : k + 9])), n % 2 == 0)
+        for n, s in strings.items() for k in range(len(s))
+    ]
+    letters = spark.createDataFrame(rows, "copy long, place int, x long, y long, z long, whole long, example boolean").drop("example")
+    counts = Counter(r[5] for r in rows)
+    found = {(r["copy"], r["place"]): r for r in equal_neighbours(letters).collect()}
+    assert len(found) == len(rows)
+    # Only a neighbour across two tasks can be missed.
+    missed = [r for r in rows if found[r[:2]]["settled"] != (counts[r[5]] > 1)]
+    assert len(missed) < 16 and all(counts[r[5]] > 1 for r in missed)
+    assert {r[5] for r in rows if found[r[:2]]["example"]} == set(counts)

@@ -4,17 +4,15 @@ A stretch of ``least`` bytes that also starts anywhere else, in the same text or
 another, is removed wherever it stands.
 
 1. Texts are cut into pieces at places that only depend on the bytes nearby, so
-   the same passage is cut alike wherever it stands (about every 33 bytes).
-2. Pieces whose surroundings occur only once are set aside: no repeated stretch
-   begins in them.  Runs of the others are the strings to order.
+   the same passage is cut alike wherever it stands (about every 65 bytes).  A
+   piece holds the starts of stretches that share some bytes, its surroundings.
+2. Pieces whose surroundings stand nowhere else hold no repeated stretch.  The
+   others are the letters of the strings to order.
 3. All suffixes of these strings are ordered by the difference-cover method,
-   which puts equal prefixes side by side.  If a piece and the ``least`` bytes
-   after its last place are equal to a neighbour's, all its places repeat.
-4. At the ends of a passage only some places of a piece repeat.  There, the
-   stretch at every place is compared by its digest.
-
-Steps 2 and 3 only save work: each place that they leave open is compared in
-step 4, with one example of what step 3 has settled.
+   which puts equal prefixes side by side.  Where a prefix that spans all of a
+   piece's stretches equals its neighbour's, all of them repeat.
+4. At the ends of a passage only some stretches of a piece repeat.  An exact
+   check of these pieces finds which, first by blocks of starts, then one by one.
 
 Defined cases: a null text is empty; texts of fewer than ``least`` bytes are
 kept; equal texts are removed whole; rows without an id, or that repeat one,
@@ -29,10 +27,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.suffix_order import suffix_ranks
+from tillroll.llm.suffix_order import END, equal_neighbours
 from tillroll.llm.tables import stored
 from tillroll.sources.tables import read_table
 
@@ -40,15 +38,19 @@ LEAST = 200
 GRAM = 8
 # Places of a long text that are cut at once.
 CHUNK = 1 << 20
-# Pieces that suffixes are ordered by: three to this power.
-LEVELS = 2
-BATCH_ROWS = 100_000
-# Neighbours are compared in stretches of the order.
-STRETCH = 1 << 16
+# Starts of stretches that are checked together at the ends of a passage.
+BLOCK = 8
+BATCH_ROWS = 50_000
+# The table of repeated surroundings has this many bits, in parts, however large the input.
+PARTS, PART_BITS = 64, 1 << 20
 
 
 def window(least: int) -> int:
-    return least * 8 // 25
+    return least * 16 // 25
+
+
+def digest(text: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def anchors(text: bytes, places: int, width: int) -> np.ndarray:
@@ -68,103 +70,153 @@ def anchors(text: bytes, places: int, width: int) -> np.ndarray:
     return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def pieces(text: bytes, least: int) -> Iterator[tuple[int, int, int]]:
-    """Start, end and anchor of each piece; a repeated stretch may start at any place of a piece."""
+def pieces(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, anchor and digest of the surroundings of each piece; a stretch may start at any place of a piece."""
     places, width = len(text) - least + 1, window(least)
-    found = []
+    found = [np.empty(0, np.int64)]
     for start in range(0, places, CHUNK):
         size = min(CHUNK, places - start)
         found.append(start + anchors(text[start : start + size + width + GRAM], size, width))
-    if found:
-        anchor = np.concatenate(found)
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        yield from zip(starts.tolist(), [*starts[1:].tolist(), places], anchor[starts].tolist())
+    anchor = np.concatenate(found)
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+    anchor, span = anchor[starts], least - width + 1
+    around = np.array([digest(text[a : a + span]) for a in anchor.tolist()], np.int64)
+    return starts, np.append(starts[1:], places)[: len(starts)], anchor, around
+
+
+def records(parts: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size from parts of columns, whose first column has one value for the part."""
+    held, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        first = [value for value, *columns in held for _ in range(len(columns[0]))]
+        rest = [np.concatenate(c) if isinstance(c[0], np.ndarray) else sum(c, []) for c in list(zip(*held))[1:]]
+        return pa.record_batch([pa.array(c, kind) for c, kind in zip([first, *rest], schema.types)], schema)
+
+    for part in parts:
+        held.append(part)
+        size += len(part[1])
+        if size >= BATCH_ROWS:
+            yield batch()
+            held, size = [], 0
+    if size:
+        yield batch()
 
 
-def all_pieces(texts: DataFrame, least: int) -> DataFrame:
-    """``digest, copy, place, start, end`` per piece, and digests of its surroundings, itself, and all stretches in it.
+def repeated_surroundings(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit table of the surroundings that stand at two places or more.
 
-    ``copy`` tells apart texts that are equal.
+    Its size is fixed.  Others may share a bit; they only cost later steps some work.
     """
-    digest = xxhash.xxh3_64_intdigest
-    around = least - window(least) + 1
-    names = ["digest", "copy", "place", "start", "end", "around", "item", "whole"]
-    kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
-    def signed(text: bytes) -> int:
-        return digest(text) - (1 << 63)
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.int64), *[pieces(text, least)[3] for text in batch["text"].to_pylist()]]
+            yield pa.record_batch([pa.array(np.concatenate(found))], ["around"])
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, rows in batch.groupby("part"):
+                bits.setdefault(part, np.zeros(PART_BITS, bool))[rows["bit"]] = True
+        yield pd.DataFrame({"part": list(bits), "bits": [np.packbits(b).tobytes() for b in bits.values()]})
+
+    common = texts.mapInArrow(surroundings, "around long").groupBy("around").count().filter("count > 1")
+    places = common.select(F.pmod("around", F.lit(PARTS)).alias("part"), F.pmod(F.shiftright("around", 8), F.lit(PART_BITS)).alias("bit"))
+    table = np.zeros((PARTS, PART_BITS // 8), np.uint8)
+    for row in places.repartition("part").mapInPandas(fill, "part long, bits binary").toLocalIterator():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def repeated_pieces(texts: DataFrame, least: int) -> DataFrame:
+    """Pieces whose surroundings may stand elsewhere.
+
+    ``copy`` tells apart texts that are equal.  ``x, y, z`` are digests of the
+    piece and the next two, and ``whole`` is that of all stretches in it.
+    """
+    names = ["digest", "copy", "place", "start", "end", "anchor", "around", "x", "y", "z", "whole"]
+    kinds = [pa.binary(), pa.int64(), *[pa.int32()] * 4, *[pa.int64()] * 5]
+    table = texts.sparkSession.sparkContext.broadcast(repeated_surroundings(texts, least))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        return records(parts(batches), pa.schema(list(zip(names, kinds))))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for own, copy, text in zip(*(batch[c].to_pylist() for c in ("digest", "copy", "text"))):
-                for place, (start, end, anchor) in enumerate(pieces(text, least)):
-                    digests = signed(text[anchor : anchor + around]), signed(text[start:end]), signed(text[start : end + least - 1])
-                    rows.append((own, copy, place, start, end, *digests))
-                    if len(rows) >= BATCH_ROWS:
-                        yield record(rows)
-                        rows = []
-        if rows:
-            yield record(rows)
-
-    def record(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    schema = "digest binary, copy long, place int, start int, end int, around long, item long, whole long"
+                start, end, anchor, around = pieces(text, least)
+                bit = (around >> 8) % PART_BITS
+                place = np.flatnonzero(table.value[around % PARTS, bit >> 3] >> (7 - (bit & 7)) & 1)
+                start, end, anchor, around = (c[place] for c in (start, end, anchor, around))
+                items = np.full(len(place) and place[-1] + 3, END)
+                items[place] = [digest(text[a:b]) for a, b in zip(start.tolist(), end.tolist())]
+                whole = np.array([digest(text[a : b + least - 1]) for a, b in zip(start.tolist(), end.tolist())], np.int64)
+                yield own, np.full(len(place), copy), place, start, end, anchor, around, *[items[place + k] for k in range(3)], whole
+
+    schema = "digest binary, copy long, place int, start int, end int, anchor int, around long, x long, y long, z long, whole long"
     return texts.withColumn("copy", F.monotonically_increasing_id()).mapInArrow(cut, schema)
 
 
-def settled_pieces(found: DataFrame) -> DataFrame:
-    """``copy, place, settled, example`` of the pieces: whether all their places repeat, and the first of each kind."""
-    run = F.col("place") - F.row_number().over(Window.partitionBy("copy").orderBy("place"))
-    strings = found.withColumn("run", run).groupBy("copy", "run").agg(
-        F.sort_array(F.collect_list(F.struct("place", "item"))).alias("items")
-    )
-    # Ids of texts and runs don't fit one number together, so runs are numbered anew.
-    strings = strings.select(F.monotonically_increasing_id().alias("string"), "copy", F.col("items.place")[0].alias("first"), F.col("items.item").alias("items"))
-    strings = stored(strings, "repeats-strings")
-    ranks = suffix_ranks(strings.select("string", "items"), LEVELS)
-    ranked = ranks.join(strings.select("string", "copy", "first"), "string")
-    ranked = ranked.select("copy", (F.col("first") + F.col("place")).alias("place"), "rank")
-    near = Window.partitionBy(F.floor(F.col("rank") / STRETCH)).orderBy("rank", "copy", "place")
-    as_before = F.coalesce(F.lag("whole").over(near) == F.col("whole"), F.lit(False))
-    as_after = F.coalesce(F.lead("whole").over(near) == F.col("whole"), F.lit(False))
-    compared = found.select("copy", "place", "whole").join(ranked, ["copy", "place"])
-    return compared.select("copy", "place", (as_before | as_after).alias("settled"), (~as_before).alias("example"))
-
+def partly_repeated(texts: DataFrame, found: DataFrame, least: int) -> DataFrame:
+    """``digest, start, end`` of the repeated stretches' starts in pieces where only some repeat.
 
-def repeated_stretches(texts: DataFrame, least: int) -> DataFrame:
-    """``digest, start, end`` of places where repeated stretches start, from ``digest, text``."""
-    every = stored(all_pieces(texts, least), "repeats-pieces")
-    common = every.groupBy("around").count().filter("count > 1").select("around")
-    found = stored(every.join(common, "around"), "repeats-common")
-    found = stored(found.join(settled_pieces(found), ["copy", "place"]), "repeats-settled")
+    The stretches that start in one block share its core, and its whole spans
+    them all.  If the core stands once, none repeats; if the whole repeats, all
+    do.  The stretches of other blocks are compared one by one.
+    """
     unclear = found.filter("NOT settled").select("around").distinct()
     compared = found.filter("example OR NOT settled").join(unclear, "around", "left_semi")
-    lists = compared.groupBy("digest").agg(F.collect_set(F.struct("start", "end", "around")).alias("ranges"))
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    lists = compared.groupBy("digest").agg(F.collect_set(F.struct("start", "end", "anchor", "around")).alias("ranges"))
+    ranges = texts.join(lists, "digest").select("digest", "text", F.explode("ranges").alias("r"))
+    # A block may reach over its piece's ends by less than its own size.
+    begin = F.greatest(F.col("r.start") - BLOCK, F.lit(0))
+    near = F.col("text").substr(begin + 1, F.col("r.end") - begin + least + BLOCK)
+    ends = ranges.select("digest", "r.*", begin.alias("begin"), near.alias("near"), F.monotonically_increasing_id().alias("piece"))
+    ends = stored(ends, "repeats-ends")
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for own, start, end, anchor, around, begin, near, piece in batch.itertuples(index=False):
+                for last in range(anchor - (anchor - end + 1) // BLOCK * BLOCK, start - 1, -BLOCK):
+                    first = last - BLOCK + 1
+                    a, b = first - begin, last - begin
+                    # A block that reaches over the text's ends has a whole of its own.
+                    whole = near[a : b + least] if a >= 0 and b + least <= len(near) else b"%d %d" % (piece, last)
+                    rows.append((own, piece, around, max(first, start), min(last + 1, end), digest(near[b : a + least]), digest(whole)))
+            yield pd.DataFrame(rows, columns=["digest", "piece", "around", "start", "end", "core", "whole"])
+
+    schema = "digest binary, piece long, around long, start int, end int, core long, whole long"
+    cut = stored(ends.mapInPandas(blocks, schema), "repeats-blocks")
+    kinds = cut.groupBy("around", "core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("piece", "start", "end")).alias("one"))
+    kinds = stored(kinds, "repeats-kinds")
+    whole = cut.join(kinds.filter("n > 1").select("around", "core", "whole"), ["around", "core", "whole"], "left_semi")
+    several = kinds.groupBy("around", "core").agg(F.count("*").alias("kinds"), F.min("n").alias("n")).filter("kinds > 1 AND n = 1")
+    singly = kinds.join(several.select("around", "core"), ["around", "core"], "left_semi").select("one.*")
+    singly = singly.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("open"))
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for own, text, ranges in zip(*(batch[c].to_pylist() for c in ("digest", "text", "ranges"))):
-                for r in ranges:
-                    for place in range(r["start"], r["end"]):
-                        rows.append((own, place, r["around"], xxhash.xxh3_64_intdigest(text[place : place + least]) - (1 << 63)))
-                    if len(rows) >= BATCH_ROWS:
-                        yield record(rows)
-                        rows = []
-        if rows:
-            yield record(rows)
-
-    def record(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.binary(), pa.int32(), pa.int64(), pa.int64()]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["digest", "start", "around", "stretch"])
-
-    single = texts.join(lists, "digest").mapInArrow(stretches, "digest binary, start int, around long, stretch long")
-    single = stored(single, "repeats-single")
+            rows = []
+            for own, around, begin, near, blocks in batch.itertuples(index=False):
+                for block in blocks:
+                    for place in range(block["start"], block["end"]):
+                        rows.append((own, around, place, digest(near[place - begin : place - begin + least])))
+            yield pd.DataFrame(rows, columns=["digest", "around", "start", "stretch"])
+
+    single = ends.join(singly, "piece").select("digest", "around", "begin", "near", "open")
+    single = stored(single.mapInPandas(stretches, "digest binary, around long, start int, stretch long"), "repeats-single")
     again = single.groupBy("around", "stretch").count().filter("count > 1").drop("count")
     starts = single.join(again, ["around", "stretch"], "left_semi").select("digest", "start", (F.col("start") + 1).alias("end"))
-    return found.filter("settled").select("digest", "start", "end").unionByName(starts)
+    return whole.select("digest", "start", "end").unionByName(starts)
+
+
+def repeated_stretches(texts: DataFrame, least: int) -> DataFrame:
+    """``digest, start, end`` of places where repeated stretches start, from ``digest, text``."""
+    found = stored(repeated_pieces(texts, least), "repeats-pieces")
+    found = stored(found.join(equal_neighbours(found), ["copy", "place"]), "repeats-settled")
+    return found.filter("settled").select("digest", "start", "end").unionByName(partly_repeated(texts, found, least))
 
 
 def without_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Order of all suffixes of many strings of numbers, by a distributed difference cover.
+"""Order of the suffixes of many strings of numbers, by a distributed difference cover.
 
 Of every three places in a string, two are sampled.  Their triples are sorted
-and named by rank; the names form strings a third as long, whose suffixes are
-ordered in the same way, which orders the sampled suffixes.  Each remaining
-suffix is one number followed by a sampled suffix, so sorting by both merges it
-with the others.
+and named by rank.  The names form strings a third as long, whose triples are
+sorted and named in the same way; this orders the sampled suffixes by nine
+numbers.  Each remaining suffix is one or two numbers followed by a sampled one,
+so sorting by both merges it with the others, and equal prefixes lie side by side.
 
 All sorting is by ranges with the place as last key, so equal suffixes spread
 over tasks however many there are.
@@ -16,73 +16,76 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
 
+# Stands for the numbers after a string's end.
 END = -(2**63)
-PLACE = ["string", "place"]
+PLACE = ["copy", "place"]
 
 
-def counted(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``string, place, kind, before, rest_before``: how many rows, and rows of kind 0, come earlier by ``keys``."""
+def named(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``name``, which orders their triples ``x, y, z``."""
+    triples = rows.select(*"xyz").distinct().repartitionByRange(*"xyz").sortWithinPartitions(*"xyz")
+    names = stored(triples.withColumn("name", F.monotonically_increasing_id()), "suffixes-names")
+    return rows.join(names, [*"xyz"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, before, rest = TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
-            zero = (batch["kind"] == 0).to_numpy()
-            yield batch[[*PLACE, "kind"]].assign(
-                part=part, before=before + np.arange(len(batch)), rest_before=rest + np.cumsum(zero) - zero
-            )
-            before, rest = before + len(batch), rest + int(zero.sum())
-
-    order = [*keys, *PLACE]
-    ordered = rows.select(*order, "kind").repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "string long, place int, kind int, part int, before long, rest_before long"
-    local = stored(ordered.mapInPandas(count, schema), "suffixes-counted")
-    sizes = local.groupBy("part").agg(F.count("*").alias("rows"), F.count_if(F.col("kind") == 0).alias("zeros"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sort.
-    starts = sizes.select("part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("rows", "zeros")])
-    return local.join(F.broadcast(starts), "part").select(
-        *PLACE, "kind", (F.col("before") + F.col("rows")).alias("before"), (F.col("rest_before") + F.col("zeros")).alias("rest_before")
-    )
-
-
-def suffix_ranks(strings: DataFrame, levels: int) -> DataFrame:
-    """``string, place, rank`` of every suffix, from ``string, items``.
-
-    Ranks follow the first ``3**levels`` numbers; suffixes that agree in those
-    lie together.
+
+def following(value: str, along: Window, step: int, ahead: int) -> Column:
+    """``value`` of the place ``ahead * step`` further on, or ``END`` where the string ends before."""
+    there = F.lead("place", ahead).over(along) == F.col("place") + ahead * step
+    return F.when(there, F.lead(value, ahead).over(along)).otherwise(END)
+
+
+def sampled_suffixes(letters: DataFrame) -> DataFrame:
+    """``copy, place, rank`` of two of every three suffixes."""
+    names = named(letters.filter("place % 3 > 0").select(*PLACE, *"xyz")).select(*PLACE, "name")
+    along = Window.partitionBy("copy", F.col("place") % 3).orderBy("place")
+    shorter = names.select(*PLACE, F.col("name").alias("x"), *[following("name", along, 3, k).alias(c) for k, c in ((1, "y"), (2, "z"))])
+    return named(stored(shorter, "suffixes-shorter")).select(*PLACE, F.col("name").alias("rank"))
+
+
+def merged_suffixes(letters: DataFrame) -> DataFrame:
+    """``list, a, b, c`` by which suffixes sort, with ``whole`` and their place.
+
+    Sampled suffixes sort by rank.  Each other one meets those that begin one
+    place and two places before a sampled suffix in a list each.
     """
+    ranked = letters.select(*PLACE, "x", "y", "whole").join(sampled_suffixes(letters), PLACE, "left")
+    along = Window.partitionBy("copy").orderBy("place")
+    ranked = ranked.withColumns({f"after{k}": following("rank", along, 1, k) for k in (1, 2)})
+    none, kind = F.lit(END), F.col("place") % 3
 
-    def item(k: int) -> Column:
-        return F.coalesce(F.get("items", F.col("place") + k), F.lit(END))
+    def key(number: int, *parts: Column) -> Column:
+        return F.struct(F.lit(number).alias("list"), *[p.alias(c) for p, c in zip(parts, "abc")])
 
-    places = strings.select("string", "items", F.explode(F.sequence(F.lit(0), F.size("items") - 1)).alias("place"))
-    rows = places.select(*PLACE, (F.col("place") % 3).alias("kind"), *[item(k).alias(n) for k, n in enumerate("xyz")])
-    triples = rows.filter("kind > 0").select(*"xyz").distinct().repartitionByRange(*"xyz").sortWithinPartitions(*"xyz")
-    names = stored(triples.withColumn("name", F.monotonically_increasing_id()), "suffixes-names")
-    sampled = rows.filter("kind > 0").join(names, [*"xyz"]).select(*PLACE, "name")
-    if levels > 1:
-        own = (F.col("string") * 3 + F.col("place") % 3).alias("string")
-        parts = sampled.groupBy(own).agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("items"))
-        ranked = suffix_ranks(stored(parts, "suffixes-strings"), levels - 1)
-        kind = F.col("string") % 3
-        sampled = ranked.select(
-            F.floor(F.col("string") / 3).alias("string"), (F.col("place") * 3 + kind).cast("int").alias("place"), F.col("rank").alias("name")
-        )
-    along = Window.partitionBy("string").orderBy("place")
-    following = [F.coalesce(F.lead("name", k).over(along), F.lit(-1)).alias(f"after{k}") for k in (1, 2)]
-    full = stored(rows.join(sampled, PLACE, "left").select(*PLACE, "kind", "x", "y", "name", *following), "suffixes-merge")
-    ones = counted(full.filter("kind < 2"), ["x", "after1"])
-    twos = counted(full.filter("kind != 1"), ["x", "y", "after2"])
-    samples = counted(full.filter("kind > 0"), ["name"])
-    ahead = [
-        ones.select(*PLACE, F.when(F.col("kind") == 0, F.col("before")).otherwise(F.col("rest_before")).alias("ahead")),
-        twos.select(*PLACE, F.when(F.col("kind") == 0, F.col("before") - F.col("rest_before")).otherwise(F.col("rest_before")).alias("ahead")),
-        samples.select(*PLACE, F.col("before").alias("ahead")),
-    ]
-    return ahead[0].unionByName(ahead[1]).unionByName(ahead[2]).groupBy(*PLACE).agg(F.sum("ahead").alias("rank"))
+    own, one, two = key(0, F.col("rank"), none, none), key(1, F.col("x"), F.col("after1"), none), key(2, F.col("x"), F.col("y"), F.col("after2"))
+    keys = F.when(kind == 0, F.array(one, two)).when(kind == 1, F.array(own, one)).otherwise(F.array(own, two))
+    return ranked.select(*PLACE, "whole", F.inline(keys))
+
+
+def equal_neighbours(letters: DataFrame) -> DataFrame:
+    """``copy, place, settled, example``: whether ``whole`` equals a neighbour's in the order of suffixes.
+
+    ``letters`` has ``copy, place``, the numbers ``x, y, z`` from there on, and
+    ``whole``, a digest of the prefix to compare.  Of equal neighbours, at least
+    one is an ``example``.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, before = None, False
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch])
+            whole = rows["whole"].to_numpy()
+            same = np.append(before, whole[1:] == whole[:-1])
+            held, before = rows.iloc[-1:], same[-1]
+            yield rows.iloc[:-1][PLACE].assign(settled=same[:-1] | same[1:], example=~same[:-1])
+        if held is not None:
+            yield held[PLACE].assign(settled=before, example=not before)
+
+    order = ["list", "a", "b", "c", *PLACE]
+    merged = stored(merged_suffixes(letters), "suffixes-merged").repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = merged.select(*PLACE, "whole").mapInPandas(compare, "copy long, place int, settled boolean, example boolean")
+    return compared.groupBy(*PLACE).agg(F.bool_or("settled").alias("settled"), F.bool_or("example").alias("example"))

@@ -8,16 +8,14 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["original_data", "landing_csv_lines", "task_manifest", "label_weights"]
-
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:
     """Run ``sql`` on DuckDB with the data folder's tables as views."""
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
     return con.execute(sql).fetchall()
 
 

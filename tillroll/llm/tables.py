@@ -10,15 +10,27 @@ from pyspark.sql import functions as F
 from tillroll.session import run_folder
 
 
+# Whether Spark removes a query's shuffle files when the query ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     The written table cuts the lineage, so a lost executor costs no recomputed
-    text pass, and later steps may read it several times.
+    text pass, and later steps may read it several times.  The shuffle files
+    behind it aren't needed any more, so a job of many steps only has those of
+    one step on its disks.
     """
-    path = f"{run_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/rows"
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

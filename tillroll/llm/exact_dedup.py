@@ -17,10 +17,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import only_ids, stored
+from tillroll.llm.tables import stored
 from tillroll.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -54,15 +54,17 @@ def frequent_digests(digests: DataFrame, n_rows: int, capacity: int) -> DataFram
     )
 
 
+def text_digest(text_col: str) -> Column:
+    """SHA-256 of the text without white space."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return F.unhex(F.sha2(F.translate(text, WHITE_SPACE, "").cast("binary"), 256))
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024) -> DataFrame:
     """Per row: ``doc_id, keep_id, group_size, kept, digest`` (SHA-256 of the text without white space)."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    chars = F.length(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     rows = stored(
-        docs.select(
-            F.col(id_col).alias("doc_id"),
-            F.unhex(F.sha2(F.translate(text, WHITE_SPACE, "").cast("binary"), 256)).alias("digest"),
-            F.length(text).alias("chars"),
-        ),
+        docs.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("digest"), chars.alias("chars")),
         "exact-dedup",
     )
     frequent = stored(frequent_digests(rows, rows.count(), capacity), "exact-dedup-frequent")
@@ -85,10 +87,17 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns kept; whole repeats of a row go too."""
-    kept = only_ids(docs, exact_groups(docs).filter("kept"))
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.withColumn("__copy", F.row_number().over(same)).filter("__copy = 1").drop("__copy")
+    """One document of each group of equal texts, all columns kept.
+
+    Where several rows of a group have the id that stays, or none of them has
+    an id, one row with the most characters stays.
+    """
+    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("__id"), F.col("digest").alias("__kept")).distinct()
+    rows = docs.withColumn("__digest", text_digest("text"))
+    wanted = (F.col("__digest") == F.col("__kept")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+    longest = Window.partitionBy("__digest").orderBy(F.desc(F.length("text")))
+    first = rows.join(kept, wanted, "left_semi").withColumn("__copy", F.row_number().over(longest))
+    return first.filter("__copy = 1").drop("__copy", "__digest")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

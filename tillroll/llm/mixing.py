@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import join_keys, stored
+from tillroll.llm.tables import join_keys, stored, text_hash
 from tillroll.sources.tables import read_table
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -77,14 +77,14 @@ def mixture(
     most: float = 2.0,
     seed: int = 17,
 ) -> DataFrame:
-    """Per document: ``doc_id, source, size, source_size, target, taken, positions``.
+    """Per document: ``doc_id, source, text_hash, size, source_size, target, taken, positions``.
 
     ``positions`` has a training time from 0 to 1 for each time the document is
     read; a document is taken whole, so a source misses its target by half a
     document at most.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = stored(docs.select("doc_id", "source", words.alias("size")), "mix-sizes")
+    sized = stored(docs.select("doc_id", "source", text_hash().alias("text_hash"), words.alias("size")), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = stored(source_targets(totals, weights, share, most), "mix-targets")
 
@@ -107,6 +107,7 @@ def mixture(
     return placed.withColumn("reads", taken).select(
         "doc_id",
         "source",
+        "text_hash",
         "size",
         "source_size",
         "target",
@@ -116,9 +117,16 @@ def mixture(
 
 
 def in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents, all columns, as often as the mix takes them, range-sorted by training position."""
-    places = mixed.dropDuplicates(["doc_id"]).select("doc_id", F.explode("positions").alias("__position"))
-    ordered = join_keys(docs, places, ["doc_id"]).repartitionByRange("__position", "doc_id")
+    """The documents, all columns, as often as the mix takes them, range-sorted by training position.
+
+    Readings belong to an id, a source and a text together, so documents without
+    an id, or that share one, each get their own.
+    """
+    keys = ["doc_id", "source", "__text"]
+    places = mixed.withColumnRenamed("text_hash", "__text").select(*keys, F.explode("positions").alias("__position"))
+    # Rows that agree in all three stand for each other; the mix lists the readings of every one.
+    rows = docs.withColumn("__text", text_hash()).dropDuplicates(keys)
+    ordered = join_keys(rows, places, keys).repartitionByRange("__position", "doc_id")
     return ordered.sortWithinPartitions("__position", "doc_id").select(*docs.columns)
 
 

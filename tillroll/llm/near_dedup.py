@@ -18,7 +18,8 @@ the similarity.
 
 Defined cases: texts with equal words are one text from the start, so large
 groups of copies cost nothing more; null and empty texts are copies of each
-other; symbols count as words where a text has nothing else; a text of fewer
+other; each character of a script without spaces is a word, and symbols are
+words where a text has nothing else; a text of fewer
 than five words is one shingle; texts are compared
 whole, whatever their length; the smallest id (null last) names the class;
 different texts under one id, or without an id, are documents of their own,
@@ -28,7 +29,6 @@ an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,14 +39,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.components import connected
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import WORD, stored, text_hash
 from tillroll.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SHINGLES_PER_SKETCH = 4
-WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MEMO_WORDS = 1_000_000
 BATCH_WORDS = 2_000_000
@@ -162,11 +161,6 @@ def text_units(text: str) -> list[str]:
     return WORD.findall(text.lower()) or list("".join(text.split()))
 
 
-def text_hash() -> Column:
-    """Tells different texts under the same id apart."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
-
-
 def document() -> Column:
     """A row's id, text and number, in the order by which the first document of a class is found."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row")
@@ -191,7 +185,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 found = text_units(text.as_py())
                 words = np.fromiter(map(known.__getitem__, found), np.uint32, len(found))
                 data = words.tobytes()
-                for column, value in zip(out, (data, xxhash.xxh3_128_digest(data), sketches(shingles(words)))):
+                for column, value in zip(out, (data, xxhash.xxh3_128_digest("\n".join(found).encode("utf-8", "replace")), sketches(shingles(words)))):
                     column.append(value)
                 size += len(words)
                 if size >= BATCH_WORDS:

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import run_folder
 
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, which don't put spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# A word, or a character of those scripts.
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+
+# Where this run wrote the tables that are still in use.
+_PLACES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 # Whether Spark removes a query's shuffle files when the query ends.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,7 +40,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PLACES[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_PLACES.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def text_hash() -> Column:
+    """Tells different texts under the same id apart."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,12 +69,6 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(*[f"__{k}" for k in keys])
 
 
-def only_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, all columns, whose id is in ``ids``; a null id matches a null id."""
-    wanted = ids.select(F.col(id_col).alias("__wanted"))
-    return docs.join(wanted, docs[id_col].eqNullSafe(wanted["__wanted"]), "left_semi")
-
-
 def drawn(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """At most ``most`` rows by the order of a hash of their ids.
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.suffix_order import END, equal_neighbours
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import discard, stored
 from tillroll.sources.tables import read_table
 
 LEAST = 200
@@ -192,6 +192,8 @@ def partly_repeated(texts: DataFrame, found: DataFrame, least: int) -> DataFrame
     kinds = cut.groupBy("around", "core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("piece", "start", "end")).alias("one"))
     kinds = stored(kinds, "repeats-kinds")
     whole = cut.join(kinds.filter("n > 1").select("around", "core", "whole"), ["around", "core", "whole"], "left_semi")
+    whole = stored(whole.select("digest", "start", "end"), "repeats-whole")
+    discard(cut)
     several = kinds.groupBy("around", "core").agg(F.count("*").alias("kinds"), F.min("n").alias("n")).filter("kinds > 1 AND n = 1")
     singly = kinds.join(several.select("around", "core"), ["around", "core"], "left_semi").select("one.*")
     singly = singly.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("open"))
@@ -207,15 +209,20 @@ def partly_repeated(texts: DataFrame, found: DataFrame, least: int) -> DataFrame
 
     single = ends.join(singly, "piece").select("digest", "around", "begin", "near", "open")
     single = stored(single.mapInPandas(stretches, "digest binary, around long, start int, stretch long"), "repeats-single")
+    discard(ends, kinds)
     again = single.groupBy("around", "stretch").count().filter("count > 1").drop("count")
     starts = single.join(again, ["around", "stretch"], "left_semi").select("digest", "start", (F.col("start") + 1).alias("end"))
-    return whole.select("digest", "start", "end").unionByName(starts)
+    starts = stored(starts, "repeats-starts")
+    discard(single)
+    return whole.unionByName(starts)
 
 
 def repeated_stretches(texts: DataFrame, least: int) -> DataFrame:
     """``digest, start, end`` of places where repeated stretches start, from ``digest, text``."""
-    found = stored(repeated_pieces(texts, least), "repeats-pieces")
-    found = stored(found.join(equal_neighbours(found), ["copy", "place"]), "repeats-settled")
+    letters = stored(repeated_pieces(texts, least), "repeats-pieces")
+    places = letters.select("copy", "place", "digest", "start", "end", "anchor", "around")
+    found = stored(places.join(equal_neighbours(letters), ["copy", "place"]).drop("copy", "place"), "repeats-settled")
+    discard(letters)
     return found.filter("settled").select("digest", "start", "end").unionByName(partly_repeated(texts, found, least))
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import discard, stored
 
 # Stands for the numbers after a string's end.
 END = -(2**63)
@@ -27,10 +27,12 @@ PLACE = ["copy", "place"]
 
 
 def named(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``name``, which orders their triples ``x, y, z``."""
+    """``copy, place, name``, where ``name`` orders the triples ``x, y, z`` of ``rows``."""
     triples = rows.select(*"xyz").distinct().repartitionByRange(*"xyz").sortWithinPartitions(*"xyz")
     names = stored(triples.withColumn("name", F.monotonically_increasing_id()), "suffixes-names")
-    return rows.join(names, [*"xyz"])
+    found = stored(rows.join(names, [*"xyz"]).select(*PLACE, "name"), "suffixes-named")
+    discard(names)
+    return found
 
 
 def following(value: str, along: Window, step: int, ahead: int) -> Column:
@@ -41,10 +43,12 @@ def following(value: str, along: Window, step: int, ahead: int) -> Column:
 
 def sampled_suffixes(letters: DataFrame) -> DataFrame:
     """``copy, place, rank`` of two of every three suffixes."""
-    names = named(letters.filter("place % 3 > 0").select(*PLACE, *"xyz")).select(*PLACE, "name")
+    names = named(letters.filter("place % 3 > 0").select(*PLACE, *"xyz"))
     along = Window.partitionBy("copy", F.col("place") % 3).orderBy("place")
     shorter = names.select(*PLACE, F.col("name").alias("x"), *[following("name", along, 3, k).alias(c) for k, c in ((1, "y"), (2, "z"))])
-    return named(stored(shorter, "suffixes-shorter")).select(*PLACE, F.col("name").alias("rank"))
+    ranked = named(shorter)
+    discard(names)
+    return ranked.withColumnRenamed("name", "rank")
 
 
 def merged_suffixes(letters: DataFrame) -> DataFrame:
@@ -86,6 +90,6 @@ def equal_neighbours(letters: DataFrame) -> DataFrame:
             yield held[PLACE].assign(settled=before, example=not before)
 
     order = ["list", "a", "b", "c", *PLACE]
-    merged = stored(merged_suffixes(letters), "suffixes-merged").repartitionByRange(*order).sortWithinPartitions(*order)
+    merged = merged_suffixes(letters).repartitionByRange(*order).sortWithinPartitions(*order)
     compared = merged.select(*PLACE, "whole").mapInPandas(compare, "copy long, place int, settled boolean, example boolean")
     return compared.groupBy(*PLACE).agg(F.bool_or("settled").alias("settled"), F.bool_or("example").alias("example"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,8 +29,9 @@ from pyspark.sql import types as T
 from tillroll.sources.tables import read_table
 
 # A comment, a tag with its attributes, a declaration, or a tag that the page's end cuts off.
+# Quotes enclose a value only right after an equals sign; any others are part of a name.
 MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*>|</?[a-zA-Z][^>]*$", re.S
+    r"<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[!?][^>]*>|</?[a-zA-Z][^>]*$", re.S
 )
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
@@ -46,13 +48,19 @@ INLINE = set(
 )
 # Elements that never belong to an article's text.
 LEFT_OUT = RAW | set("head nav footer aside form button select option input object canvas audio video dialog menu".split())
-# Words in class, id or role that mark what surrounds an article.
-AROUND = set(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
-    "consent disqus footer gdpr menu modal nav navbar navigation newsletter notice notification popup promo promotion "
-    "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
-    "contentinfo search alert".split()
+# Words in class, id or role that mark what surrounds an article, whatever else the name says.
+SURROUNDING = set(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "footer gdpr masthead navbar newsletter popup promo sharing sidebar sponsor sponsored".split()
 )
+# Words that do so only in a name of these and of plain words for a block.
+AROUND = SURROUNDING | set(
+    "adv alert banner complementary contentinfo menu modal nav navigation notice notification promotion related replies reply "
+    "search share social subscribe toolbar widget".split()
+)
+PLAIN = set("area articles bar block bottom box container global inner left links list outer posts right section site stories top wrap wrapper".split())
+# Words that tell what a block has or lacks beside it, not what it is.
+BESIDE = set("has no with without".split())
 TEXT_BLOCKS = set("h1 h2 h3 h4 h5 h6 p".split())
 # An open element that a new one of the same group ends.
 ENDS = {t: group for group in ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in group}
@@ -81,10 +89,15 @@ def names(attributes: str) -> set[str]:
 
 
 def named_around(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether a name consists of words for an article's surroundings; an article's headings and paragraphs never count."""
+    """Whether a name tells of an article's surroundings; an article's headings and paragraphs never count."""
     if not attributes or tag in ("html", "body", "article", "main") or inside_article and tag in TEXT_BLOCKS:
         return False
-    return any(set(re.split(r"[-_]+", name)) <= AROUND for name in names(attributes))
+    around = AROUND if inside_article else AROUND | {"header"}
+    for name in names(attributes):
+        words = set(re.split(r"[-_]+", name)) - {""}
+        if words & SURROUNDING and not words & BESIDE or words & around and words <= around | PLAIN:
+            return True
+    return False
 
 
 def left_out(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -98,7 +111,8 @@ def left_out(tag: str, attributes: str, inside_article: bool) -> bool:
 def drop_surroundings(root: Node) -> None:
     """Take out the blocks named like surroundings, but none that holds the article.
 
-    That is the longest article or main element, or else most of the page's text.
+    That is the longest article or main element and what holds most of its text,
+    or else most of the page's text.
     """
     nodes = [root]
     for node in nodes:
@@ -111,6 +125,10 @@ def drop_surroundings(root: Node) -> None:
             sizes[id(node.parent)] += sizes[id(node)]
     article = max((n for n in nodes if n.tag in ("article", "main")), key=lambda n: sizes[id(n)], default=None)
     holders = {id(n) for n in nodes if not article and 2 * sizes[id(n)] > sizes[id(root)]}
+    inside = [article] if article else []
+    for node in inside:
+        inside.extend(c for c in node.children() if 2 * sizes[id(c)] > sizes[id(article)])
+        holders.add(id(node))
     while article:
         holders.add(id(article))
         article = article.parent
@@ -122,6 +140,7 @@ def parse(page: str) -> Node:
     """The page's tree of blocks, without what is left out."""
     root = Node("body", None)
     node, stack = root, []  # open elements: (tag, node to return to, whether it is left out)
+    opened: Counter[str] = Counter()
     hidden = links = at = 0
 
     def close(depth: int) -> None:
@@ -129,6 +148,7 @@ def parse(page: str) -> Node:
         while len(stack) > depth:
             tag, back, out = stack.pop()
             node = back
+            opened[tag] -= 1
             hidden -= out
             links -= tag == "a"
 
@@ -147,9 +167,8 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if ending:
-            depth = next((n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if opened[tag]:
+                close(next(n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == tag))
             continue
         if tag == "br" or tag == "hr":
             say(" ")
@@ -160,14 +179,14 @@ def parse(page: str) -> Node:
             continue
         if tag in ("html", "body"):
             continue
-        if tag not in INLINE:  # a new block ends an open paragraph
+        if tag not in INLINE and opened["p"]:  # a new block ends an open paragraph
             for n in range(len(stack) - 1, -1, -1):
                 if stack[n][0] == "p":
                     close(n)
                     break
                 if stack[n][0] not in INLINE:
                     break
-        if tag in ENDS:
+        if tag in ENDS and any(opened[t] for t in ENDS[tag]):
             for n in range(len(stack) - 1, -1, -1):
                 if stack[n][0] in ENDS[tag]:
                     close(n)
@@ -178,10 +197,11 @@ def parse(page: str) -> Node:
             end = RAW_ENDS[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
-        inside = any(s[0] == "article" for s in stack)
-        around = named_around(tag, mark[3], inside or any(s[0] == "main" for s in stack))
+        inside = opened["article"] > 0
+        around = named_around(tag, mark[3], inside or opened["main"] > 0)
         out = left_out(tag, mark[3], inside)
         stack.append((tag, node, out))
+        opened[tag] += 1
         hidden += out
         links += tag == "a"
         if (tag not in INLINE or around) and not hidden:
@@ -236,6 +256,7 @@ def main_blocks(page: str) -> list[str]:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
     article = next((n for n in reversed(path) if n.tag in ("article", "main")), best)
+    on_path = {id(n) for n in path}
     blocks: list[str] = []
     line: list[str] = []
     todo: list[tuple[Node | str | None, bool]] = [(root, root is article)]  # None: a block ends
@@ -252,8 +273,8 @@ def main_blocks(page: str) -> list[str]:
         for child in reversed(part.parts):
             if isinstance(child, str):
                 todo.append((child, whole))
-            elif whole or child is article or child in path or child.density >= threshold > 0:
-                todo.append((child, whole or child is article or child not in path))
+            elif whole or id(child) in on_path or child.density >= threshold > 0:
+                todo.append((child, whole or child is article or id(child) not in on_path))
     return [b for b in (" ".join(b.split()) for b in blocks) if b]
 
 

@@ -43,8 +43,8 @@ MOST_NAMED = 1_000_000
 LONGEST_NAMED = 100
 TILE = 1_024
 # Pairs, and different words, that a task gathers before it passes their counts on.
-BUFFER_PAIRS = 4_000_000
-BUFFER_WORDS = 500_000
+BUFFER_PAIRS = 1_000_000
+BUFFER_WORDS = 300_000
 NO_PHRASE = -1
 HASHED = 1 << 62
 
@@ -131,6 +131,12 @@ def flat(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False)
 
 
+def overlapping(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Slices that hold each pair of neighbours once, since a batch can be much larger than what a task should sort."""
+    for start in range(0, len(numbers) - 1, BUFFER_PAIRS):
+        yield numbers[start : start + BUFFER_PAIRS + 1]
+
+
 def frequent_pairs(numbered: DataFrame, least: int) -> DataFrame:
     """``left, right, n`` of neighbouring numbers that occur together ``least`` times."""
 
@@ -138,13 +144,13 @@ def frequent_pairs(numbered: DataFrame, least: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             # Each row ends with NO_PHRASE, so that no pair crosses rows.
-            numbers = flat(batch["numbers"])
-            both = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
-            held.append((numbers[both], numbers[both + 1]))
-            size += len(both)
-            if size >= BUFFER_PAIRS:
-                yield record(held)
-                held, size = [], 0
+            for numbers in overlapping(flat(batch["numbers"])):
+                both = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
+                held.append((numbers[both], numbers[both + 1]))
+                size += len(both)
+                if size >= BUFFER_PAIRS:
+                    yield record(held)
+                    held, size = [], 0
         if held:
             yield record(held)
 
@@ -200,9 +206,11 @@ def numbered_phrases(numbered: DataFrame, names: Numbers) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = flat(batch["numbers"])
-            longer = np.full(len(numbers), NO_PHRASE)
-            both = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
-            longer[both] = shared.value.of(numbers[both], numbers[both + 1])
+            longer, start = np.full(len(numbers), NO_PHRASE), 0
+            for part in overlapping(numbers):
+                both = np.flatnonzero((part[:-1] >= 0) & (part[1:] >= 0))
+                longer[start + both] = shared.value.of(part[both], part[both + 1])
+                start += len(part) - 1
             yield lists(np.cumsum([0, *batch["numbers"].value_lengths().to_pylist()]), longer)
 
     return numbered.mapInArrow(number, "numbers array<long>")

@@ -30,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tables import WORD, join_keys, stored, text_hash
+from tillroll.llm.tables import WORD, discard, join_keys, stored, text_hash
 from tillroll.sources.tables import read_table
 
 CLAUSE = re.compile("[^.!?,;:\n。！？，；：、]+[.!?,;:\\s。！？，；：、]*")
 LEAST_UNIT = 4
 LEAST_RUN = 25
 BATCH_UNITS = 100_000
+MOST_COMMON = 1_000
 ROW = ["doc_id", "text_hash"]
 
 
@@ -89,13 +90,20 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_RUN) -> DataFram
     """
     units = stored(clauses(docs), "passages")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *ROW, "place")
-    repeated = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    repeated = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    repeated = stored(repeated, "passages-repeated")
+    # Fewer than MOST_COMMON clauses can be this frequent, so they are broadcast and their rows stay where they are.
+    least = units.count() / MOST_COMMON
+    common = F.broadcast(repeated.filter(F.col("n") > least))
+    rest = units.join(common, ["high", "low"], "left_anti").join(repeated.filter(F.col("n") <= least), ["high", "low"])
     removable = stored(
-        units.join(repeated, ["high", "low"])
+        units.join(common, ["high", "low"])
+        .unionByName(rest)
         .filter(place > F.col("first"))
         .select(*ROW, "place", "start", "end", "words", F.col("first.doc_id").alias("kept_in")),
         "passages-removable",
     )
+    discard(units, repeated)
     run = F.col("place") - F.row_number().over(Window.partitionBy(*ROW).orderBy("place"))
     return (
         removable.dropDuplicates([*ROW, "place"])

@@ -58,6 +58,23 @@ def test_landing_stream_with_a_new_checkpoint_returns_every_line_once(spark, tmp
     assert sorted(r["customer_id"] for r in landing_stream.ingested_rows(spark, out, ckpt).collect()) == [1, 2]
 
 
+def test_large_streamed_file_is_numbered_across_splits(spark, tmp_path):
+    rows = [f"{n},{n + 2},20210101,1,2.50,7,{'x' * (n % 50)},France" for n in range(3000)]
+    write_file(tmp_path / "landing", "inbound/2021-01-01/large.csv", rows)
+    write_file(tmp_path / "landing", "inbound/2021-01-01/no_lines.csv", [])
+    where = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        landing_stream.start_landing_ingest(spark, str(tmp_path / "landing"), *where).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # Each made-up customer id is the number of its line.
+    loaded = landing_stream.ingested_rows(spark, *where).select("line_no", "customer_id").collect()
+    assert sorted(map(tuple, loaded)) == [(n + 2, n + 2) for n in range(3000)]
+    counts = {r[0].split("/")[-1]: tuple(r[1:]) for r in landing_stream.ingested_row_counts(spark, *where).collect()}
+    assert counts == {"large.csv": (3000, 3000, 0), "no_lines.csv": (0, 0, 0)}
+
+
 # Made-up purchase lines, delivered in three chunks; the last holds a late line.
 CHUNKS = [
     [(0, 1, "20210101", 1, "5.00", 1, "a", "X"), (1, 2, "20210201", 1, "7.00", 2, "a", "Y")],

@@ -3,7 +3,8 @@
 Files dropped below the inbound folder are picked up by Spark's file stream
 source, which records every file it has taken in the query's checkpoint; a
 restarted query resumes after the last committed batch and never reads a file
-twice.  Each micro-batch parses and validates its files exactly as the batch
+twice.  Files are read line by line in splits, so a large file is spread over many
+tasks.  Each micro-batch numbers, parses and validates its lines exactly as the batch
 raw import does, then writes its accepted rows and its quarantined lines into
 folders named after the batch id.  A batch that is replayed after a failure
 overwrites its own folders, so every line lands exactly once.
@@ -31,14 +32,15 @@ def _regex_path(path: str) -> str:
 def _write_batch(folder: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         out_folder = stream_folder(batch.sparkSession, folder, checkpoint)
-        lines = landing.lines_from_file_text(batch)
-        parsed = landing.parse_lines(lines).persist()
+        # A lost task reads its splits again in the same order, so its lines keep their positions.
+        placed = batch.withColumn("_pos", F.monotonically_increasing_id())
+        parsed = landing.parse_lines(landing.number_lines(placed)).persist()
         counts = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"))
         accepted = landing.accepted_rows(parsed)
         rejected = landing.rejected_lines(parsed)
         write_batch_once(accepted, f"{out_folder}/raw/batch_id={batch_id}")
         write_batch_once(rejected, f"{out_folder}/quarantine/batch_id={batch_id}")
-        files = batch.select("file_name").join(counts, "file_name", "left")
+        files = batch.select("file_name").distinct().join(counts, "file_name", "left")
         write_batch_once(files, f"{out_folder}/files/batch_id={batch_id}")
         parsed.unpersist()
 
@@ -62,12 +64,12 @@ def start_landing_ingest(
     """
     files = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(f"{landing_root.rstrip('/')}/{pattern}")
-        .select(_relative_name(F.col("_metadata.file_path"), landing_root).alias("file_name"), "value")
     )
-    writer = files.writeStream.foreachBatch(_write_batch(out_folder, checkpoint)).option("checkpointLocation", checkpoint)
+    lines = landing.placed_lines(files, _relative_name(F.col("_metadata.file_path"), landing_root))
+    writer = lines.writeStream.foreachBatch(_write_batch(out_folder, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -83,7 +85,10 @@ def quarantined_lines(spark: SparkSession, out_folder: str, checkpoint: str) ->
 
 
 def ingested_row_counts(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
-    """Per file taken in so far: data lines read, and rows stored as loaded and as rejected."""
+    """Per file taken in so far: data lines read, and rows stored as loaded and as rejected.
+
+    A file of no bytes at all has no line to count and is left out.
+    """
     files = spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/files")
     for name, rows in (("loaded", ingested_rows), ("rejected", quarantined_lines)):
         stored = rows(spark, out_folder, checkpoint).groupBy("file_name").agg(F.count(F.lit(1)).alias(name))

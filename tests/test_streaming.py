@@ -104,5 +104,35 @@ def test_training_stream_equals_batch_table(spark, tmp_path, compact_every):
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
     assert got.count() == 2
     if compact_every:
-        assert list((tmp_path / "state").glob("stream-*/snapshot/batch_id=1/_SUCCESS"))
-        assert training_stream._batch_ids(spark, f"{stream_folder(spark, folder, ckpt)}/snapshot") == [1]
+        for merged in ("aggregates", "pending"):
+            assert list((tmp_path / "state").glob(f"stream-*/{merged}/batch_id=1/_SUCCESS"))
+            assert training_stream._batch_ids(spark, f"{stream_folder(spark, folder, ckpt)}/{merged}") == [1]
+
+
+def test_training_stream_updates_only_customers_concerned(spark, tmp_path):
+    source, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    # Made-up purchases: (customer, date), in batches; customer 1 never buys again.
+    batches = [
+        [(1, "20200101"), (2, "20210101"), (3, "20210301")],
+        [(4, "20210310")],
+        [(None, "20210310"), (4, "unknown")],
+        [(4, "20210430"), (2, "20200505")],
+        [(5, "20220101")],
+    ]
+    seen, changed = [], []
+    for n, batch in enumerate(batches):
+        rows = [(10 * n + k, c, d, 1, "2.50", 1, "a", "X") for k, (c, d) in enumerate(batch)]
+        seen += rows
+        as_lines(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        training_stream.start_training_stream(
+            spark, source, PURCHASE_LINE_SCHEMA, folder, ckpt, compact_every=3
+        ).awaitTermination()
+        usable = feat.usable_lines(as_lines(spark, seen))
+        expected = feat.training_table(usable, feat.resolve_horizon(usable))
+        got = training_stream.current_training_table(spark, folder, ckpt)
+        assert_same_rows(got, [tuple(r) for r in expected.collect()])
+        batch_changes = spark.read.parquet(f"{stream_folder(spark, folder, ckpt)}/changes/batch_id={n}")
+        changed.append(sorted(r["customer_id"] for r in batch_changes.collect()))
+    # The cutoff, 60 days before the latest date, passes customer 2's purchase with the second batch
+    # and customer 3's with the fourth.
+    assert changed == [[1, 2, 3], [2, 4], [], [2, 3, 4], [4, 5]]

@@ -16,10 +16,12 @@ a customer id and a parseable date):
 
 Plan shape, chosen for very large inputs:
 
-1. The horizon dates come from the *distinct purchase days*: a partial
+1. The lines are read once, into totals per customer and day (``daily_totals``);
+   jobs that need both the horizon and the features store these and start from them.
+2. The horizon dates come from the *distinct purchase days*: a partial
    aggregate per task, then one small global aggregate whose size is bounded
    by the calendar, not by the data.  Only three dates reach the driver.
-2. Everything per customer is ONE grouped aggregate with conditional
+3. Everything per customer is ONE grouped aggregate with conditional
    aggregates.  Partial (map-side) aggregation collapses a hot customer to one
    row per task before the shuffle, so a reseller holding a third of all lines
    does not skew the job.
@@ -136,6 +138,16 @@ def _money(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast("decimal(18,2)"))
 
 
+def daily_totals(usable: DataFrame) -> DataFrame:
+    """Usable lines reduced to ``customer_id, purchase_date, lines, amount``.
+
+    Horizon dates, features and labels all follow from these rows, for any cutoff.
+    """
+    return usable.groupBy("customer_id", "purchase_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(_money(F.col("price"))).alias("amount")
+    )
+
+
 def customer_aggregates(
     usable: DataFrame,
     h: Horizon,
@@ -181,9 +193,12 @@ def training_table(
     ``extra`` aggregates (such as the first-purchase country) are computed in
     the same grouped pass and appended after the labels.
     """
-    extra = extra or {}
-    agg = customer_aggregates(usable, h, weight, amount, extra).where(F.col("frequency") > 0)
-    return agg.select(
+    return training_rows(customer_aggregates(usable, h, weight, amount, extra), h, list(extra or {}))
+
+
+def training_rows(aggregates: DataFrame, h: Horizon, extra: list[str]) -> DataFrame:
+    """Features and labels from the result of ``customer_aggregates``."""
+    return aggregates.where(F.col("frequency") > 0).select(
         F.col("customer_id"),
         days_between("last_history", _date_lit(h.anchor)).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
@@ -191,7 +206,7 @@ def training_table(
         (F.col("history_sum").cast("double") / F.col("frequency")).alias("price_mean"),
         F.coalesce(F.col("future_sum"), F.lit(0)).cast("double").alias("spend_60_day"),
         (F.col("future_lines") > 0).cast("int").alias("spend_60_flag"),
-        *extra.keys(),
+        *extra,
     )
 
 

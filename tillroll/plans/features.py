@@ -231,9 +231,14 @@ def future_rows(spark: SparkSession, data_dir: str, horizon_days: int = 60) -> D
 
 
 def clv_training_table(spark: SparkSession, data_dir: str, horizon_days: int = 60) -> DataFrame:
-    """Per customer: recency, frequency, monetary features and 60-day labels."""
-    usable = _usable(spark, data_dir)
-    return feat.training_table(usable, feat.resolve_horizon(usable, horizon_days))
+    """Per customer: recency, frequency, monetary features and 60-day labels.
+
+    The lines are read once; their stored totals per customer and day give both
+    the horizon dates and the features.
+    """
+    totals = feat.daily_totals(_usable(spark, data_dir))
+    days = write_parquet_table(totals, f"{run_folder(spark, 'training_table')}/daily_totals")
+    return feat.training_table(days, feat.resolve_horizon(days, horizon_days), "lines", "amount")
 
 
 def recency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import bisect
 import gzip
 import json
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,6 +43,8 @@ BLOCK_LINES = 1_000
 DATE = "2024-01-01T00:00:00Z"
 
 PLACE = "file string, offset long, length long"
+# Compressed records that one task reads back.
+BYTES_PER_TASK = 16 << 20
 
 
 def url_key(url: str | None) -> str:
@@ -190,6 +193,7 @@ def read_archive(directory: DataFrame, folder: str) -> DataFrame:
 
     Index blocks are spread over the tasks; their lines are then sorted by file
     and offset, so that each task reads its part of the archives front to back.
+    The number of tasks follows the size of the records, not that of their places.
     """
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,7 +228,10 @@ def read_archive(directory: DataFrame, folder: str) -> DataFrame:
         "payload binary"
     )
     lines = directory.select("file", "offset", "length").repartition("file", "offset").mapInPandas(unpack, PLACE)
-    ordered = lines.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    lines = stored(lines, "record-places")
+    size = lines.agg(F.sum("length")).first()[0] or 0
+    tasks = max(directory.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_TASK))
+    ordered = lines.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     ids = {c: F.col(c).cast("long") for c in ("page_id", "refers_to")}
     return ordered.mapInPandas(read, columns).withColumns(ids)
 

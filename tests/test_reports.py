@@ -13,7 +13,7 @@ from helpers import assert_same_rows, duck_rows
 from tillroll.ml.models import TreeSettings
 from tillroll.operators import splits
 from tillroll.operators import features as feat
-from tillroll.plans import features, modeling, reports
+from tillroll.plans import features, modeling, monitoring, reports
 from tillroll.sources.tables import PURCHASE_LINE_SCHEMA, purchase_lines
 
 
@@ -24,6 +24,8 @@ from tillroll.sources.tables import PURCHASE_LINE_SCHEMA, purchase_lines
         (reports.clean_purchases, reports.CLEAN_PURCHASES_SQL),
         (reports.monthly_sales_report, reports.MONTHLY_SALES_REPORT_SQL),
         (reports.cohort_retention, reports.COHORT_RETENTION_SQL),
+        (reports.category_affinity, reports.CATEGORY_AFFINITY_SQL),
+        (monitoring.feature_drift, monitoring.FEATURE_DRIFT_SQL),
         (features.extract_features_weighted, features.EXTRACT_FEATURES_WEIGHTED_SQL),
     ],
 )
@@ -88,3 +90,26 @@ def test_backtest_predictions_ignore_the_last_window(spark, small_dir, tmp_path)
     assert_same_rows(
         found[0].select(*feat.TRAINING_COLUMNS), duck_rows(features.CLV_TRAINING_TABLE_SQL, small_dir)
     )
+
+
+def test_drift_of_known_distributions(spark, tmp_path):
+    def table(values):
+        return spark.createDataFrame([(v,) for v in values], "v double")
+
+    def drift(before, now, name):
+        return tuple(monitoring.distribution_drift(table(before), table(now), ["v"], str(tmp_path / name)).first())[1:]
+
+    spread = [float(n % 1000) for n in range(3000)]
+    assert drift(spread, spread, "equal") == (499.5, 499.5, 0.0)
+    assert drift([1.0, 2.0], [2.0, 3.0, 3.0, 3.0], "moved") == (1.5, 2.75, 0.75)
+    assert drift([], [1.0], "empty") == (None, 1.0, None)
+    assert drift([], [], "none") == (None, None, None)
+
+
+def test_affinity_counts_each_basket_once(spark, tmp_path):
+    day = dt.date(2021, 1, 5)
+    rows = [(1, day, "a"), (1, day, "b"), (1, day, "b"), (2, day, "a"), (2, day, "b"), (3, day, "a"), (3, day, None), (4, day, None)]
+    clean = spark.createDataFrame(rows, "customer_id long, purchase_date date, product_category string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.affinity(clean, str(tmp_path / "some")).collect()}
+    assert got == {("a", "b"): (2, 2 / 3, 2 / 3, 1.0), ("b", "a"): (2, 2 / 3, 1.0, 1.0)}
+    assert reports.affinity(clean.limit(0), str(tmp_path / "none")).count() == 0

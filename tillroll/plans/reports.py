@@ -55,6 +55,20 @@ GROUP BY 1, 2, 3
 """
 )
 
+CATEGORY_AFFINITY_SQL = f"""
+WITH baskets AS (
+  SELECT DISTINCT customer_id, purchase_date, product_category AS category
+  FROM ({CLEAN_PURCHASES_SQL}) WHERE product_category IS NOT NULL),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, purchase_date FROM baskets)),
+sizes AS (SELECT category, count(*) AS n FROM baskets GROUP BY category),
+pairs AS (
+  SELECT a.category, b.category AS other_category, count(*) AS baskets
+  FROM baskets a JOIN baskets b USING (customer_id, purchase_date) WHERE a.category <> b.category GROUP BY ALL)
+SELECT p.category, other_category, baskets, baskets / total.n AS support, baskets / a.n AS confidence,
+       (baskets / a.n) / (b.n / total.n) AS lift
+FROM pairs p JOIN sizes a ON a.category = p.category JOIN sizes b ON b.category = other_category, total
+"""
+
 
 def clean_lines(lines: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned purchase lines, and the lines set aside for want of a customer or a real date.
@@ -124,3 +138,45 @@ def retention(usable: DataFrame) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer retention by month of first purchase."""
     return retention(feat.usable_lines(purchase_lines(spark, data_dir)))
+
+
+def affinity(clean: DataFrame, staging: str) -> DataFrame:
+    """Per ordered pair of categories bought together: shared baskets, support, confidence and lift.
+
+    A basket is the set of categories that a customer bought on one day.  Equal baskets
+    are counted first, and pairs are formed once per different basket, so
+    their number depends on the variety of baskets, not on the number of purchases.
+    """
+    bought = clean.where(F.col("product_category").isNotNull())
+    baskets = bought.groupBy("customer_id", "purchase_date").agg(F.array_sort(F.collect_set("product_category")).alias("basket"))
+    baskets = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    baskets = write_parquet_table(baskets, f"{staging}/baskets")
+    total = F.lit(baskets.agg(F.sum("n")).first()[0])
+    each = baskets.select("n", "basket", F.explode("basket").alias("category"))
+    holding = each.groupBy("category").agg(F.sum("n").alias("holding"))
+    pairs = (
+        each.select("n", "category", F.explode("basket").alias("other_category"))
+        .where("category != other_category")
+        .groupBy("category", "other_category")
+        .agg(F.sum("n").alias("baskets"))
+    )
+    others = holding.select(F.col("category").alias("other_category"), F.col("holding").alias("holding_other"))
+    confidence = F.col("baskets") / F.col("holding")
+    return (
+        pairs.join(holding, "category")
+        .join(others, "other_category")
+        .select(
+            "category",
+            "other_category",
+            "baskets",
+            (F.col("baskets") / total).alias("support"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("holding_other") / total)).alias("lift"),
+        )
+    )
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product categories customers buy together, over the cleaned purchase lines."""
+    clean = clean_lines(purchase_lines(spark, data_dir), label_weights(spark, data_dir))[0]
+    return affinity(clean, run_folder(spark, "category_affinity"))

@@ -138,12 +138,12 @@ def _money(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast("decimal(18,2)"))
 
 
-def daily_totals(usable: DataFrame) -> DataFrame:
-    """Usable lines reduced to ``customer_id, purchase_date, lines, amount``.
+def daily_totals(usable: DataFrame, *keys: str) -> DataFrame:
+    """Usable lines reduced to ``customer_id, purchase_date, lines, amount``, per value of ``keys``.
 
     Horizon dates, features and labels all follow from these rows, for any cutoff.
     """
-    return usable.groupBy("customer_id", "purchase_date").agg(
+    return usable.groupBy(*keys, "customer_id", "purchase_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(_money(F.col("price"))).alias("amount")
     )
 

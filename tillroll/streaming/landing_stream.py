@@ -87,7 +87,7 @@ def quarantined_lines(spark: SparkSession, out_folder: str, checkpoint: str) ->
 def ingested_row_counts(spark: SparkSession, out_folder: str, checkpoint: str) -> DataFrame:
     """Per file taken in so far: data lines read, and rows stored as loaded and as rejected.
 
-    A file of no bytes at all has no line to count and is left out.
+    Spark's readers skip files of no bytes at all, so these are left out.
     """
     files = spark.read.parquet(f"{stream_folder(spark, out_folder, checkpoint)}/files")
     for name, rows in (("loaded", ingested_rows), ("rejected", quarantined_lines)):

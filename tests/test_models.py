@@ -8,6 +8,8 @@ settings keep the test quick; the defaults are exercised by the jobs.
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tillroll.ml import models as ml
@@ -80,6 +82,33 @@ def test_flag_score_is_clipped(spark, planted_training):
     train.unpersist()
 
 
+def test_fit_rows_do_not_grow_with_customers(spark, planted_training):
+    copies = planted_training.crossJoin(spark.range(5)).withColumn("customer_id", F.col("customer_id") * 5 + F.col("id")).drop("id")
+    rows = []
+    for table in (planted_training, copies):
+        combined = ml.combined_customers(table, ml.feature_bins(table, 32), "spend_60_day")
+        rows.append(combined.count())
+        assert combined.agg(F.sum("_customers")).first()[0] == table.count()
+    assert rows[0] == rows[1] < planted_training.count()
+
+
+def test_combined_customers_give_the_trees_of_single_customers(spark, planted_training):
+    # Every feature differs from the others, so no two splits are equally good.
+    mixed = {c: F.pmod(F.xxhash64(F.lit(c), "customer_id"), F.lit(40)) for c in ("recency", "price_sum", "price_mean")}
+    customers = planted_training.withColumns(mixed).withColumn(
+        "spend_60_day", F.col("spend_60_day") + F.col("recency") * 3 + F.col("price_sum") + F.col("customer_id") % 7
+    )
+    train = ml.training_frame(customers)
+    combined = ml.predict_spend(ml.fit_spend_model(train, QUICK), train).select("customer_id", "pred_spend")
+    rows = VectorAssembler(inputCols=feat.FEATURE_COLUMNS, outputCol="features").transform(train)
+    plain = GBTRegressor(
+        labelCol="spend_60_day", maxIter=QUICK.trees, maxDepth=QUICK.depth, stepSize=QUICK.step_size, seed=ml.SPEND_SEED
+    ).fit(rows)
+    both = plain.transform(rows).join(combined, "customer_id")
+    assert both.agg(F.max(F.abs(F.col("prediction") - F.col("pred_spend")))).first()[0] < 1e-6
+    train.unpersist()
+
+
 def test_importances_sum_to_one(spark, planted_training):
     train = ml.training_frame(planted_training)
     rows = ml.feature_importances(ml.fit_spend_model(train, QUICK), "spend")

@@ -17,6 +17,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A batch costs some seconds however little it holds, so its size is set by bytes, not by files.
+BYTES_PER_BATCH = 1 << 30
+
 
 def _exists(df: DataFrame, path: str) -> bool:
     sc = df.sparkSession.sparkContext

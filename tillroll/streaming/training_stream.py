@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import features as feat
-from tillroll.streaming.batches import stream_folder, write_batch_once
+from tillroll.streaming.batches import BYTES_PER_BATCH, stream_folder, write_batch_once
 
 
 def added_up(aggregates: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def start_training_stream(
     schema: T.StructType,
     folder: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     horizon_days: int = feat.DEFAULT_HORIZON_DAYS,
     available_now: bool = True,
     compact_every: int = 20,
@@ -128,7 +128,7 @@ def start_training_stream(
     training table published below ``folder``."""
     lines = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_folder)
     )
     writer = lines.writeStream.foreachBatch(_publish_batch(folder, checkpoint, horizon_days, compact_every)).option(

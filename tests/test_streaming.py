@@ -75,6 +75,15 @@ def test_large_streamed_file_is_numbered_across_splits(spark, tmp_path):
     assert counts == {"large.csv": (3000, 3000, 0), "no_lines.csv": (0, 0, 0)}
 
 
+def test_many_small_files_are_taken_in_one_batch(spark, tmp_path):
+    for n in range(20):
+        write_file(tmp_path / "landing", f"inbound/2021-01-01/f{n}.csv", [f"0,{n},20210101,1,2.50,7,a,France"])
+    where = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing_stream.start_landing_ingest(spark, str(tmp_path / "landing"), *where).awaitTermination()
+    assert sorted(r["customer_id"] for r in landing_stream.ingested_rows(spark, *where).collect()) == list(range(20))
+    assert len(list((tmp_path / "out").glob("stream-*/raw/batch_id=*"))) == 1
+
+
 # Made-up purchase lines, delivered in three chunks; the last holds a late line.
 CHUNKS = [
     [(0, 1, "20210101", 1, "5.00", 1, "a", "X"), (1, 2, "20210201", 1, "7.00", 2, "a", "Y")],
@@ -109,6 +118,15 @@ def test_training_stream_equals_batch_table(spark, tmp_path, compact_every):
             assert training_stream._batch_ids(spark, f"{stream_folder(spark, folder, ckpt)}/{merged}") == [1]
 
 
+def test_training_stream_takes_many_files_in_one_batch(spark, tmp_path):
+    source, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for chunk in CHUNKS:
+        as_lines(spark, chunk).coalesce(1).write.mode("append").parquet(source)
+    training_stream.start_training_stream(spark, source, PURCHASE_LINE_SCHEMA, folder, ckpt).awaitTermination()
+    assert training_stream._batch_ids(spark, f"{stream_folder(spark, folder, ckpt)}/horizon") == [0]
+    assert training_stream.current_training_table(spark, folder, ckpt).count() == 2
+
+
 def test_training_stream_updates_only_customers_concerned(spark, tmp_path):
     source, folder, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     # Made-up purchases: (customer, date), in batches; customer 1 never buys again.

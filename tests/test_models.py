@@ -109,6 +109,31 @@ def test_combined_customers_give_the_trees_of_single_customers(spark, planted_tr
     train.unpersist()
 
 
+def test_customers_are_scored_once_per_combination_of_bins(spark, planted_training):
+    train = ml.training_frame(planted_training)
+    model = ml.fit_spend_model(train, QUICK)
+    # Features that training never had, and none at all, are scored like any other.
+    odd = spark.createDataFrame([(-1, -9999, 10**6, 1e9, 1e3), (-2, None, 1, float("nan"), 5.0)], ["customer_id", *feat.FEATURE_COLUMNS])
+    customers = train.select("customer_id", *feat.FEATURE_COLUMNS).unionByName(odd)
+    scored = ml.predict_spend(model, customers)
+    assert scored.columns == [*customers.columns, "pred_spend"]
+    assert "Aggregate [_bin_recency" in scored._jdf.queryExecution().optimizedPlan().toString()
+    plain = {r["customer_id"]: r["pred_spend"] for r in model.transform(customers).collect()}
+    assert {r["customer_id"]: r["pred_spend"] for r in scored.collect()} == plain
+    assert scored.count() == len(plain)
+    train.unpersist()
+
+
+def test_models_fitted_together_share_their_bins(planted_training, monkeypatch):
+    found, tables = ml.feature_bins, []
+    monkeypatch.setattr(ml, "feature_bins", lambda train, bins: tables.append(train) or found(train, bins))
+    train = ml.training_frame(planted_training)
+    spend, purchase = ml.fit_together(train, QUICK, ml.fit_spend_model, ml.fit_purchase_model)
+    assert len(tables) == 1
+    assert spend.stages[0].getSplitsArray() == purchase.stages[0].getSplitsArray()
+    train.unpersist()
+
+
 def test_importances_sum_to_one(spark, planted_training):
     train = ml.training_frame(planted_training)
     rows = ml.feature_importances(ml.fit_spend_model(train, QUICK), "spend")

@@ -231,3 +231,17 @@ def test_empty_tables_give_empty_results(spark):
         neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
     ):
         assert result.count() == 0
+
+
+def test_mix_shuffles_texts_by_their_key_once(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "x", 3), (None, "c d", "en", None, 3)], "doc_id long, text string, lang string, source string, n_chars long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ordered = mixing.in_training_order(docs, mixing.mixture(docs))
+        plan = ordered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One side of the join is the documents, the other the readings; each is dealt once.
+    assert plan.count("Exchange hashpartitioning(__key") == 2 and "hashpartitioning(cast(__key" not in plan
+    assert {r["doc_id"] for r in ordered.collect()} == {1, None}

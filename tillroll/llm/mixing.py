@@ -122,11 +122,12 @@ def in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     Readings belong to an id, a source and a text together, so documents without
     an id, or that share one, each get their own.
     """
-    keys = ["doc_id", "source", "__text"]
-    places = mixed.withColumnRenamed("text_hash", "__text").select(*keys, F.explode("positions").alias("__position"))
+    # As one column, which is never null itself, the key serves both steps: the texts are shuffled by it once.
+    places = mixed.select(F.struct("doc_id", "source", "text_hash").alias("__key"), F.explode("positions").alias("__position"))
     # Rows that agree in all three stand for each other; the mix lists the readings of every one.
-    rows = docs.withColumn("__text", text_hash()).dropDuplicates(keys)
-    ordered = join_keys(rows, places, keys).repartitionByRange("__position", "doc_id")
+    key = F.struct("doc_id", "source", text_hash().alias("text_hash")).cast(places.schema["__key"].dataType)
+    rows = docs.withColumn("__key", key).dropDuplicates(["__key"])
+    ordered = rows.join(places, "__key").repartitionByRange("__position", "doc_id")
     return ordered.sortWithinPartitions("__position", "doc_id").select(*docs.columns)
 
 

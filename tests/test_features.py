@@ -171,3 +171,13 @@ def test_top_customers_rank_order(spark, mid_dir):
     assert [r["rank"] for r in top] == list(range(1, 11))
     values = [(-r["spend_60_day"], r["customer_id"]) for r in top]
     assert values == sorted(values)
+
+
+def test_horizon_from_purchase_days_parses_each_text_once(spark):
+    rows = [(1, "20210101"), (1, "2021-03-05"), (2, "20210101"), (2, "NA"), (2, None), (None, "20220101")]
+    lines = spark.createDataFrame(rows, "customer_id long, date string")
+    days = feat.purchase_days(lines)
+    assert feat.resolve_horizon(days) == feat.resolve_horizon(feat.usable_lines(lines))
+    # Grouping is by text, and no pattern is looked for in the lines below it.
+    grouping, below = days._jdf.queryExecution().optimizedPlan().toString().split("\n", 1)
+    assert grouping.startswith("Aggregate [date#") and "RLIKE" not in below

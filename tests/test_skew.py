@@ -56,6 +56,16 @@ def test_results_equal_with_shuffled_joins(spark, skewed):
     assert hot[2] <= 1000
 
 
+def test_first_country_deals_lines_out_before_grouping(skewed):
+    countries = customers.first_country(feat.usable_lines(skewed))
+    plan = countries._jdf.queryExecution().optimizedPlan().toString()
+    # Below the step that deals out the lines, nothing may hold groups in memory.
+    grouping, dealing = plan.index("Aggregate"), plan.index("RepartitionByExpression")
+    assert grouping < dealing and "Aggregate" not in plan[dealing:]
+    # Line 0 is the first purchase of customer 7.
+    assert {r["customer_id"]: r["country"] for r in countries.collect()}[7] == "K0"
+
+
 def test_hot_copy_group_keys(spark):
     rows = [(1, 1, "20210101", 1, Decimal("1.00"), 1, "a", "b")] * 2500
     df = spark.createDataFrame(rows, PURCHASE_LINE_SCHEMA)

@@ -3,6 +3,7 @@
 All of these are grouped aggregates that Spark computes partially on each
 task before shuffling, so a customer or country holding a large share of the
 lines contributes one row per task to the shuffle, not all of its lines.
+The reporting country first deals out the lines by customer and day.
 """
 
 from __future__ import annotations
@@ -41,14 +42,13 @@ def first_purchase(usable: DataFrame) -> DataFrame:
 def first_country(usable: DataFrame, order: tuple[str, ...] = ("_c0",)) -> DataFrame:
     """Per customer with a usable line: the country of the first purchase.
 
-    Lines are first reduced to one row per customer, day and country, which
-    Spark does by hashing; only those few rows are compared as structs, which
-    needs a sort.
+    The few columns needed are dealt out by customer and day before anything is
+    grouped.  Customers return on many days, so grouping the lines where they are read
+    would hold nearly all of a task's lines in memory, however many it reads.  A
+    customer with very many lines is spread over tasks by day.
     """
-    if len(order) > 1:
-        return usable.groupBy("customer_id").agg(first_known("country", order))
-    days = usable.groupBy("customer_id", "purchase_date", "country").agg(F.min(order[0]).alias(order[0]))
-    return days.groupBy("customer_id").agg(first_known("country", order))
+    dealt = usable.select("customer_id", "purchase_date", *order, "country").repartition("customer_id", "purchase_date")
+    return dealt.groupBy("customer_id").agg(first_known("country", order))
 
 
 def enrich_lines(lines: DataFrame, usable: DataFrame) -> DataFrame:
